@@ -154,11 +154,14 @@ def collect_by(df: DataFrame, key: str, col: str, name: str | None = None) -> Da
 
 def histogram_by(df: DataFrame, key: str, col: str, width: float = 10, bins: int = 10) -> DataFrame:
     """Per key, counts in ``bins`` bins of ``width`` from 0 (zeros included), plus
-    the values outside every bin (``rejected``) and the null values (``no_price``)."""
+    the values outside every bin (``rejected``) and the null values (``no_price``).
+
+    Bin ``i`` holds ``width*i <= v < width*(i+1)``, tested by comparison rather
+    than division so values at a bin edge never drift into a neighbour.
+    """
     v = F.col(col)
-    b = F.floor(v / F.lit(width))
-    in_range = (v >= 0) & (v < width * bins)
-    counts = [F.count_if(in_range & (b == i)) for i in range(bins)]
+    counts = [F.count_if((v >= F.lit(width * i)) & (v < F.lit(width * (i + 1)))) for i in range(bins)]
+    in_range = (v >= F.lit(0)) & (v < F.lit(width * bins))
     return df.groupBy(key).agg(F.array(*counts).alias("bins"),
                                F.count_if(v.isNotNull() & ~in_range).alias("rejected"),
                                F.count_if(v.isNull()).alias("no_price"))
@@ -216,6 +219,30 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """Any ``n`` rows; which ones is not defined."""
     return df.limit(n)
 
+
+def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:
+    """Globally sort ``df`` and number the rows 1..n without a single-task window.
+
+    The sort range-partitions the rows, so each partition holds one contiguous
+    slice of the order.  Within a partition the generated id counts rows in
+    order; a tiny per-partition row count, turned into running offsets,
+    places each slice.  Both branches read the same sort exchange, which Spark
+    reuses.  ``order_by`` must be a total order for positions to be stable.
+    """
+    sorted_df = (df.orderBy(*order_by)
+                 .withColumn("_part", F.spark_partition_id())
+                 .withColumn("_local", F.monotonically_increasing_id()))
+    sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_offset"))
+    numbered = sorted_df.join(F.broadcast(offsets), "_part")
+    local = F.col("_local") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    return numbered.select((F.coalesce(F.col("_offset"), F.lit(0)) + local + 1).alias(name),
+                           *[F.col(c) for c in df.columns])
+
+
 # ---------------------------------------------------------------- set operations
 
 
