@@ -63,3 +63,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder and return it."""
     scratch_dir(spark, "probe")
     return _checkpoint_root(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``kestrel`` importable by Python workers, like ``--py-files`` would.
+
+    Operators that run Python on executors (grouped or per-partition functions,
+    RDD formats) call this.  The package is zipped once per application on the
+    driver and distributed by Spark's file server; when the library is already
+    installed on the workers this only costs the small upload.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="kestrel-lib-"), "kestrel.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(zip_path)
+    _SHIPPED.add(app)
