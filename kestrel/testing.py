@@ -64,11 +64,28 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
-def compare(df, con, sql: str) -> str | None:
+def compare_large(df, con, sql: str, folder: str) -> str | None:
+    """Bag comparison inside DuckDB, for results too large to collect: the Spark
+    result is written to Parquet and both differences are counted."""
+    df.write.mode("overwrite").parquet(folder)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW spark_result AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    cols = ", ".join(f'"{c}"' for c in df.columns)
+    missing = con.execute(f"SELECT count(*) FROM (({sql}) EXCEPT ALL SELECT {cols} FROM spark_result)").fetchone()[0]
+    extra = con.execute(f"SELECT count(*) FROM (SELECT {cols} FROM spark_result EXCEPT ALL ({sql}))").fetchone()[0]
+    if missing or extra:
+        return f"rows differ: {missing} expected rows missing, {extra} unexpected rows"
+    return None
+
+
+def compare(df, con, sql: str, large_folder: str | None = None) -> str | None:
     """None when ``df`` and ``sql`` give the same columns and the same bag of rows."""
-    cols, expected = duck_rows(con, sql)
+    rel = con.execute(f"SELECT * FROM ({sql}) LIMIT 0")
+    cols = [d[0] for d in rel.description]
     if list(df.columns) != cols:
         return f"columns differ: spark={df.columns} sql={cols}"
+    if large_folder is not None:
+        return compare_large(df, con, sql, large_folder)
+    cols, expected = duck_rows(con, sql)
     got = spark_rows(df)
     ce, cg = Counter(expected), Counter(got)
     if ce == cg:
