@@ -22,10 +22,14 @@ def read_text(spark: SparkSession, paths: str | Sequence[str],
     return reader.text(paths if isinstance(paths, str) else list(paths))
 
 
-def read_whole_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """One ``(file_path, content)`` row per file; each file is read by one task."""
+def read_whole_files(spark: SparkSession, path: str | Sequence[str],
+                     recursive: bool = False) -> DataFrame:
+    """One ``(file_path, content)`` row per file; each file is read by one task.
+
+    ``recursive`` reads every file below the given folders.
+    """
     paths = path if isinstance(path, str) else list(path)
-    return (spark.read.text(paths, wholetext=True)
+    return (spark.read.option("recursiveFileLookup", recursive).text(paths, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_path"),
                     F.col("value").alias("content")))
 
