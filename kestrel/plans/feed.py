@@ -13,6 +13,7 @@ from kestrel.functions.text import characters, char_length, words, word_total
 from kestrel.operators import relational as R
 from kestrel.operators.broadcast import broadcast_if_small
 from kestrel.plans.common import read_table, scratch_dir, write_and_read_back
+from kestrel.session import ship_library
 from kestrel.sinks.files import tuple_lines, write_sequence_file
 from kestrel.sinks.topics import encode_records
 from kestrel.sources.files import read_sequence_file
@@ -244,10 +245,11 @@ FROM ({STAFF_FIELDS_SQL}) WHERE id IS NOT NULL AND name IS NOT NULL AND salary I
 def staff_sequence_file_round_trip(spark: SparkSession, base_dir: str, key_mode: str = "key") -> DataFrame:
     """Staff messages stored as a SequenceFile (keyed by ``msg_key`` or by null)
     and read back under a caller-given schema."""
+    ship_library(spark)
     staff = staff_rows(spark, base_dir).select("msg_key", "value")
     path = scratch_dir(spark, "staff_seq")
-    write_sequence_file(staff, path, None if key_mode == "none" else "msg_key", "value")
-    return read_sequence_file(spark, path, "key STRING, value STRING")
+    folders = write_sequence_file(staff, path, None if key_mode == "none" else "msg_key", "value")
+    return read_sequence_file(spark, folders, "key STRING, value STRING")
 
 
 STAFF_SEQUENCE_FILE_ROUND_TRIP_SQL = "SELECT msg_key AS key, value FROM feed_messages WHERE topic = 'staff'"

@@ -61,12 +61,30 @@ def write_snapshot(df: DataFrame, base: str, as_of: dt.datetime, fmt: str = "par
     return path
 
 
-def write_sequence_file(df: DataFrame, path: str, key: str | None, value: str) -> None:
-    """A Hadoop SequenceFile of Text values, keyed by a text column or by null."""
-    cols = [value] if key is None else [key, value]
-    rdd = df.select(*cols).rdd
-    pairs = rdd.map(lambda r: (None, r[0])) if key is None else rdd.map(lambda r: (r[0], r[1]))
-    pairs.saveAsSequenceFile(path)
+def write_sequence_file(df: DataFrame, path: str, key: str | None, value: str) -> list[str]:
+    """Write Hadoop SequenceFiles of Text values; returns the folders written.
+
+    Without ``key`` every record has a null key.  With ``key`` the records with a
+    text key go to ``path/text_keys``; a SequenceFile holds one key class, so
+    records whose key is null go to ``path/null_keys``.  Read both back with
+    :func:`kestrel.sources.files.read_sequence_file`.
+    """
+    rdd = df.select(value).rdd if key is None else df.select(key, value).rdd
+    if key is None:
+        parts = [(path, rdd.map(lambda r: (None, r[0])))]
+    else:
+        parts = [(os.path.join(path, "text_keys"),
+                  rdd.filter(lambda r: r[0] is not None).map(lambda r: (r[0], r[1]))),
+                 (os.path.join(path, "null_keys"),
+                  rdd.filter(lambda r: r[0] is None).map(lambda r: (None, r[1])))]
+    written = []
+    for folder, pairs in parts:
+        # the writer takes its Writable classes from the first record, so an
+        # empty set of records is skipped rather than written
+        if not pairs.isEmpty():
+            pairs.saveAsSequenceFile(folder)
+            written.append(folder)
+    return written
 
 
 def write_hadoop(df: DataFrame, path: str, key: str, value: str,

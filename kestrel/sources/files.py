@@ -133,13 +133,17 @@ def field_names(df: DataFrame) -> list[str]:
     return list(df.schema.names)
 
 
-def read_sequence_file(spark: SparkSession, path: str, schema: str = "key STRING, value STRING",
+def read_sequence_file(spark: SparkSession, path: str | Sequence[str],
+                       schema: str = "key STRING, value STRING",
                        min_partitions: int | None = None) -> DataFrame:
-    """(key, value) rows of a Hadoop SequenceFile under a caller-given schema.
+    """(key, value) rows of Hadoop SequenceFiles under a caller-given schema.
 
     SequenceFiles have no DataFrame source, so this is one of the few RDD scans.
     """
-    rdd = spark.sparkContext.sequenceFile(path, minSplits=min_partitions)
+    paths = path if isinstance(path, str) else ",".join(path)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rdd = spark.sparkContext.sequenceFile(paths, minSplits=min_partitions)
     return spark.createDataFrame(rdd, schema)
 
 
