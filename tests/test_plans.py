@@ -2,6 +2,7 @@
 pruned folders, no Python in the native jobs, and no full sort for a top-k."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,10 +70,10 @@ def test_bucketed_lookup_reads_one_folder(spark, sf_small, tmp_path):
     path = str(tmp_path / "orders_by_customer")
     write_bucketed(read_table(spark, sf_small, "shop_orders"), "customer_id", 16, path)
     df = lookup_bucketed(spark, path, "customer_id", 7, 16, SCHEMAS["shop_orders"])
-    assert "PartitionFilters: [isnotnull(_bucket" in plan(df)
     assert len([d for d in os.listdir(path) if d.startswith("_bucket=")]) == 16
-    folders = {os.path.dirname(f) for f in df.inputFiles()}
-    assert len(folders) == 1
+    bucket = spark.sql("SELECT pmod(xxhash64(CAST(7 AS BIGINT)), 16)").first()[0]
+    assert re.search(r"PartitionFilters: \[isnotnull\(_bucket#\d+\), \(_bucket#\d+ = %d\)\]" % bucket,
+                     plan(df))
 
 
 def test_jdbc_range_is_pushed_into_the_query(spark, sf_small, tmp_path):
