@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.dates import add_calendar_fields
 from kestrel.functions.formatting import labelled_line, name_value_map
+from kestrel.operators.broadcast import broadcast_if_small
 from kestrel.operators import relational as R
 from kestrel.plans.common import read_table, scratch_dir, write_and_read_back
 from kestrel.sinks.files import append_table, delimited_lines, write_snapshot
@@ -104,13 +105,14 @@ def large_orders_by_status(spark: SparkSession, base_dir: str, status: str = "CA
                            min_total: str = "1000.00") -> DataFrame:
     """Orders of ``status`` (exact text) whose item total reaches ``min_total``.
 
-    Orders are filtered before the join, so only the matching orders meet the
-    per-order totals.
+    The orders of one status are a small slice, so the items are first cut to
+    that slice with a semi-join (broadcast when adaptive execution measures it
+    small) and only the matching items are summed.
     """
-    orders = read_table(spark, base_dir, "shop_orders").where(F.col("status") == F.lit(status))
-    totals = order_totals(read_table(spark, base_dir, "order_items"))
-    return (orders.select("order_id").join(totals, "order_id")
-            .where(F.col("order_total") >= F.lit(min_total).cast(MONEY)))
+    orders = (read_table(spark, base_dir, "shop_orders")
+              .where(F.col("status") == F.lit(status)).select("order_id"))
+    items = read_table(spark, base_dir, "order_items").join(orders, "order_id", "left_semi")
+    return order_totals(items).where(F.col("order_total") >= F.lit(min_total).cast(MONEY))
 
 
 LARGE_ORDERS_BY_STATUS_SQL = """
@@ -396,3 +398,58 @@ def orders_of_customer(spark: SparkSession, base_dir: str, customer_id: int = 7,
 
 
 ORDERS_OF_CUSTOMER_SQL = "SELECT order_id, order_date, customer_id, status FROM shop_orders WHERE customer_id = 7"
+
+
+# ------------------------------------------------------------------ revenue by category and by customer
+
+def category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item revenue, item rows, units and distinct orders per product category.
+
+    The catalogue is a fixed-size table, broadcast after a size check, so the
+    items are never shuffled for the join and a best-selling product costs
+    nothing extra; the aggregate then combines per partition before its shuffle.
+    """
+    catalogue = read_table(spark, base_dir, "products").select("product_id", "category_id")
+    items = read_table(spark, base_dir, "order_items")
+    return (items.join(broadcast_if_small(catalogue), "product_id")
+            .groupBy("category_id")
+            .agg(F.sum("subtotal").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("n_items"),
+                 F.sum(F.col("quantity").cast("bigint")).alias("units"),
+                 F.count_distinct("order_id").alias("n_orders")))
+
+
+CATEGORY_REVENUE_SQL = """
+SELECT p.category_id, CAST(SUM(i.subtotal) AS DECIMAL(38,2)) AS revenue, COUNT(*) AS n_items,
+       CAST(SUM(i.quantity) AS BIGINT) AS units, COUNT(DISTINCT i.order_id) AS n_orders
+FROM order_items i JOIN products p ON i.product_id = p.product_id
+GROUP BY p.category_id
+"""
+
+
+def customer_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: orders placed, orders with items, item rows and item revenue.
+
+    Items are reduced to one row per order before the join, and the per-customer
+    sums are partial aggregates, so the hot customer is combined per partition.
+    Orders without a customer are left out.
+    """
+    per_order = (read_table(spark, base_dir, "order_items").groupBy("order_id")
+                 .agg(F.sum("subtotal").alias("rev"), F.count(F.lit(1)).alias("n")))
+    orders = (read_table(spark, base_dir, "shop_orders").where(F.col("customer_id").isNotNull())
+              .select("order_id", "customer_id"))
+    joined = orders.join(per_order, "order_id", "left")
+    return joined.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.count("n").alias("n_orders_with_items"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_items"),
+        F.sum("rev").cast(MONEY).alias("revenue"))
+
+
+CUSTOMER_REVENUE_SQL = """
+SELECT o.customer_id, COUNT(*) AS n_orders, COUNT(t.n) AS n_orders_with_items,
+       CAST(coalesce(SUM(t.n), 0) AS BIGINT) AS n_items, CAST(SUM(t.rev) AS DECIMAL(38,2)) AS revenue
+FROM shop_orders o
+LEFT JOIN (SELECT order_id, SUM(subtotal) AS rev, COUNT(*) AS n FROM order_items GROUP BY order_id) t
+  ON t.order_id = o.order_id
+WHERE o.customer_id IS NOT NULL
+GROUP BY o.customer_id
+"""

@@ -99,15 +99,20 @@ def interval_counts(stream: DataFrame, ts: str, interval: str, lateness: str | N
             .select(F.col("w.start").alias("window_start"), "n_rows"))
 
 
-def fill_empty_intervals(counts: DataFrame, interval_s: int) -> DataFrame:
+def fill_empty_intervals(counts: DataFrame, interval_s: int, chunk: int = 1024) -> DataFrame:
     """Every interval from the first to the last counted one, empty ones with 0.
 
-    The interval list is generated from the two bounds, so its size depends on
-    the time span, not on the data volume.
+    The list depends on the time span, not on the data volume.  It is generated
+    in two steps, chunks of ``chunk`` intervals and then the intervals of each
+    chunk, so a long span is spread over many tasks instead of one.
     """
     bounds = counts.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    every = bounds.select(F.explode(F.sequence(
-        "lo", "hi", F.make_interval(secs=F.lit(interval_s)))).alias("window_start"))
+    step = F.make_interval(secs=F.lit(interval_s * chunk))
+    chunks = bounds.select("hi", F.explode(F.sequence("lo", "hi", step)).alias("c"))
+    last = F.least(F.col("hi"), F.col("c") + F.make_interval(secs=F.lit(interval_s * (chunk - 1))))
+    every = (chunks.repartition("c")
+             .select(F.explode(F.sequence("c", last, F.make_interval(secs=F.lit(interval_s))))
+                     .alias("window_start")))
     filled = every.join(counts, "window_start", "left")
     n = F.coalesce(F.col("n_rows"), F.lit(0).cast("bigint"))
     return filled.select("window_start", n.alias("n_rows"), (n == 0).alias("is_empty"))
