@@ -52,22 +52,29 @@ def combine_panes(pane_counts: DataFrame, length_s: int, slide_s: int) -> DataFr
     """Long sliding windows from per-slide counts.
 
     A count of the slide-sized pane starting at ``p`` belongs to every window
-    starting at ``p - length + slide, ..., p``; each pane count is copied
-    ``length / slide`` times instead of each raw row, and summed per window.
+    starting at ``p - length + slide, ..., p``.  Window starts are grouped in
+    blocks of ``length`` seconds; the windows starting in one block only see
+    panes of that block and the next, so each pane is sent to at most two
+    (word, block) groups, and all windows of a group are built and summed where
+    the group lands.  Only the panes cross the shuffle, not their
+    ``length / slide`` copies, and a hot word is spread over its time blocks.
     """
     if length_s % slide_s:
         raise ValueError("the window length must be a multiple of the slide")
-    k = length_s // slide_s
-    start = F.col("window_start")
-    offsets = F.sequence(F.lit(0), F.lit(k - 1))
-    copies = pane_counts.select(
-        "word", "n",
-        F.explode(F.transform(offsets, lambda i: F.timestamp_seconds(
-            F.unix_seconds(start) - i * slide_s))).alias("ws"))
-    return (copies.groupBy("ws", "word").agg(F.sum("n").alias("n"))
-            .select(F.col("ws").alias("window_start"),
-                    (F.col("ws") + F.make_interval(secs=F.lit(length_s))).alias("window_end"),
-                    "word", "n"))
+    t = F.unix_seconds("window_start")
+    first_block = F.floor((t - (length_s - slide_s)) / length_s)
+    last_block = F.floor(t / length_s)
+    copies = pane_counts.select("word", "n", t.alias("t"),
+                                F.explode(F.sequence(first_block, last_block)).alias("block"))
+    lo = F.greatest(F.col("t") - (length_s - slide_s), F.col("block") * length_s)
+    hi = F.least(F.col("t"), (F.col("block") + 1) * length_s - slide_s)
+    starts = (copies.repartition("word", "block")
+              .select("word", "block", "n", F.explode(F.sequence(lo, hi, F.lit(slide_s).cast("bigint")))
+                      .alias("s")))
+    sums = starts.groupBy("word", "block", "s").agg(F.sum("n").alias("n"))
+    ws = F.timestamp_seconds("s")
+    return sums.select(ws.alias("window_start"),
+                       (ws + F.make_interval(secs=F.lit(length_s))).alias("window_end"), "word", "n")
 
 
 def tag_counts(posts: DataFrame, ts: str, length: str, lateness: str | None = None,
