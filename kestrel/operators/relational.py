@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -243,6 +244,15 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "position
                            *[F.col(c) for c in df.columns])
 
 
+# ---------------------------------------------------------------- reuse
+
+
+def cached(df: DataFrame, storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+    """Keep ``df`` for reuse by several later queries; partitions that do not fit
+    in memory spill to disk instead of being recomputed.  Call ``unpersist``
+    when the reuse is over."""
+    return df.persist(storage_level)
+
 # ---------------------------------------------------------------- set operations
 
 

@@ -27,7 +27,10 @@ def tuple_lines(df: DataFrame, columns: Iterable[str], name: str = "value") -> D
 
 def write_csv(df: DataFrame, path: str, header: bool = False, sep: str = ",",
               mode: str = "errorifexists", **options) -> None:
-    df.write.mode(mode).options(header=header, sep=sep, **options).csv(path)
+    """CSV with an explicit header choice; text is written as stored, with its
+    leading and trailing spaces."""
+    opts = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **options}
+    df.write.mode(mode).options(header=header, sep=sep, **opts).csv(path)
 
 
 def csv_to_parquet(spark, src: str, dst: str, schema, header: bool = True, **options) -> None:

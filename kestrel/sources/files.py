@@ -152,6 +152,11 @@ def read_objects(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.createDataFrame(spark.sparkContext.pickleFile(path), schema)
 
 
+def from_rows(spark: SparkSession, rows, schema: StructType | str) -> DataFrame:
+    """A small literal table (a lookup list, a stop list)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
 def sql_on_file(spark: SparkSession, fmt: str, path: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     """SQL directly on a file path: ``SELECT ... FROM fmt.`path```."""
     cols = ", ".join(columns)
