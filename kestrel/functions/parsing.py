@@ -65,3 +65,21 @@ def fill_zero(col, type_: str | None = None) -> Column:
     """Null becomes 0 of the column's type."""
     c = _c(col)
     return F.coalesce(c, F.lit(0).cast(type_) if type_ else F.lit(0))
+
+
+def json_object_with_keys(text, schema: str, allowed_keys=None) -> tuple[Column, Column]:
+    """Parse JSON text to a struct under ``schema`` and say whether it is good.
+
+    Good means one valid JSON object; with ``allowed_keys`` its top-level keys
+    must also be among them (unknown keys are otherwise ignored by parsing).
+    ``schema`` must contain a ``_corrupt_record STRING`` field, which holds the
+    text of records that fail to parse.
+    """
+    t = _c(text)
+    parsed = F.from_json(t, schema, {"mode": "PERMISSIVE"})
+    keys = F.json_object_keys(t)
+    good = parsed.isNotNull() & parsed["_corrupt_record"].isNull() & keys.isNotNull()
+    if allowed_keys is not None:
+        extra = F.array_except(keys, F.array(*[F.lit(k) for k in allowed_keys]))
+        good = good & (F.size(extra) == 0)
+    return parsed, F.coalesce(good, F.lit(False))

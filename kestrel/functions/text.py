@@ -22,6 +22,18 @@ def words(text) -> Column:
     return F.when(F.length(t) > 0, F.split(t, " ", -1)).otherwise(F.array().cast("array<string>"))
 
 
+def split_tokens(text, sep: str = " ") -> Column:
+    """Tokens of ``text`` split on a literal separator after removing trailing
+    copies of it; an empty separator gives the characters."""
+    if sep == "":
+        return characters(text)
+    if sep == " ":
+        return words(text)
+    escaped = "".join("\\" + c if c in r".^$*+?{}[]\|()" else c for c in sep)
+    t = F.regexp_replace(_c(text), "(" + escaped + ")+$", "")
+    return F.when(F.length(t) > 0, F.split(t, escaped, -1)).otherwise(F.array().cast("array<string>"))
+
+
 def word_total(text) -> Column:
     """Number of words of ``text``."""
     return F.size(words(text))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.parsing import json_object_with_keys
 from kestrel.sources.files import read_whole_files
 
 PERSON_KEYS = ("first", "last", "address")
@@ -21,19 +22,13 @@ PERSON_SCHEMA = ("first STRING, last STRING, address STRUCT<line1: STRING, line2
                  "city: STRING, state: STRING, zip: STRING>, _corrupt_record STRING")
 
 
-def _only_keys(keys: Column, allowed) -> Column:
-    return F.coalesce(F.size(F.array_except(keys, F.array(*[F.lit(k) for k in allowed]))) == 0,
-                      F.lit(True))
-
-
 def document_checks(text: Column, strict: bool = True) -> tuple[Column, Column]:
     """``(parsed, good)``: the parsed struct and whether the document is good."""
-    parsed = F.from_json(text, PERSON_SCHEMA, {"mode": "PERMISSIVE"})
-    top_keys = F.json_object_keys(text)
-    good = parsed.isNotNull() & parsed["_corrupt_record"].isNull() & top_keys.isNotNull()
+    parsed, good = json_object_with_keys(text, PERSON_SCHEMA, PERSON_KEYS if strict else None)
     if strict:
-        address_keys = F.json_object_keys(F.get_json_object(text, "$.address"))
-        good = good & _only_keys(top_keys, PERSON_KEYS) & _only_keys(address_keys, ADDRESS_KEYS)
+        address = F.get_json_object(text, "$.address")
+        extra = F.array_except(F.json_object_keys(address), F.array(*[F.lit(k) for k in ADDRESS_KEYS]))
+        good = good & F.coalesce(F.size(extra) == 0, F.lit(True))
     return parsed, good
 
 
@@ -47,7 +42,7 @@ def flatten_person(df: DataFrame, parsed: str = "doc") -> DataFrame:
 def parse_documents(docs: DataFrame, strict: bool = True, text: str = "content") -> DataFrame:
     """Adds ``doc`` (parsed struct) and ``good`` to ``(file_path, text)`` rows."""
     parsed, good = document_checks(F.col(text), strict)
-    return docs.withColumn("doc", parsed).withColumn("good", F.coalesce(good, F.lit(False)))
+    return docs.withColumn("doc", parsed).withColumn("good", good)
 
 
 @dataclass

@@ -184,3 +184,31 @@ def test_partitions_hold_their_keys(spark):
     ruled = partition_by_rule(df.withColumnRenamed("k", "customer_id"), customer_rule(), 2)
     assert rows(partition_profile(ruled, "customer_id"), "partition", "n_rows", "n_keys") == [
         (0, 97, 3), (1, 103, 3)]
+
+
+def test_split_tokens_on_other_separators(spark):
+    from kestrel.functions.text import split_tokens
+    df = spark.createDataFrame([("a|b||c||",), ("ab",), ("",)], "t STRING")
+    assert [r[0] for r in df.select(split_tokens("t", "|")).collect()] == [["a", "b", "", "c"], ["ab"], []]
+    assert [r[0] for r in df.select(split_tokens("t", "")).collect()][1] == ["a", "b"]
+
+
+def test_registered_pandas_function_agrees_with_native_label(spark):
+    import pandas as pd
+
+    from kestrel.operators.udfs import register_scalar
+
+    def label(epoch: pd.Series) -> pd.Series:
+        secs = pd.to_numeric(epoch, errors="coerce")
+        ts = pd.to_datetime(secs, unit="s", utc=True)
+        out = ts.map(lambda t: None if pd.isna(t) else
+                     f"{t.month}/{t.day}/{t.strftime('%y')} {(t.hour % 12) or 12}:{t.minute:02d} "
+                     f"{'AM' if t.hour < 12 else 'PM'}")
+        return out.astype(object)
+
+    register_scalar(spark, "py_epoch_label", label, "string")
+    df = spark.createDataFrame([("1772900700",), ("0",), ("x",), (None,), ("1772942400",)], "t STRING")
+    df.createOrReplaceTempView("epochs")
+    got = spark.sql("SELECT py_epoch_label(t) AS a FROM epochs").collect()
+    native = df.select(D.epoch_to_text("t").alias("b")).collect()
+    assert [r.a for r in got] == [r.b for r in native]
