@@ -124,7 +124,7 @@ def staff_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def staff_day_history(spark: SparkSession, base_dir: str) -> DataFrame:
     staff = staff_rows(spark, base_dir).where(F.col("msg_key").isNotNull()).withColumn(
-        "day", F.to_date("event_ts"))
+        "day", F.to_date(D.utc_wall("event_ts")))
     return R.concat_ordered(staff, ["msg_key", "day"], "value", ["arrival_ts", "msg_offset"])
 
 
@@ -309,9 +309,20 @@ def epoch_labels(messages: DataFrame, col: str = "epoch_text") -> DataFrame:
     return messages.withColumn("label", D.epoch_to_text(col))
 
 
-EPOCH_LABEL_FUNCTION = (
-    "CREATE OR REPLACE TEMPORARY FUNCTION {name}(t STRING) RETURNS STRING "
-    "RETURN date_format(timestamp_seconds(try_cast(trim(t) AS BIGINT)), '" + D.US_SHORT_DATETIME + "')")
+EPOCH_WALL_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION {name}_utc(epoch_text STRING) RETURNS TIMESTAMP_NTZ
+RETURN convert_timezone(current_timezone(), 'UTC',
+                        CAST(timestamp_seconds(try_cast(trim(epoch_text) AS BIGINT)) AS TIMESTAMP_NTZ))
+"""
+
+EPOCH_LABEL_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(epoch_text STRING) RETURNS STRING
+RETURN concat(month({name}_utc(epoch_text)), '/', day({name}_utc(epoch_text)), '/',
+              lpad(pmod(year({name}_utc(epoch_text)), 100), 2, '0'), ' ',
+              pmod(hour({name}_utc(epoch_text)) + 11, 12) + 1, ':',
+              lpad(minute({name}_utc(epoch_text)), 2, '0'), ' ',
+              CASE WHEN hour({name}_utc(epoch_text)) < 12 THEN 'AM' ELSE 'PM' END)
+"""
 
 
 def register_epoch_label(spark: SparkSession, name: str = "epoch_label") -> str:
@@ -319,6 +330,7 @@ def register_epoch_label(spark: SparkSession, name: str = "epoch_label") -> str:
 
     It is a SQL function, so calls stay in the JVM and inside code generation.
     """
+    spark.sql(EPOCH_WALL_FUNCTION.format(name=name))
     spark.sql(EPOCH_LABEL_FUNCTION.format(name=name))
     return name
 
@@ -340,7 +352,7 @@ def feed_json_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     inferred schema; time columns are inferred as timestamps."""
     feed = read_table(spark, base_dir, "feed_messages")
     path = scratch_dir(spark, "feed_json")
-    feed.write.option("timestampFormat", ISO_MICROS).json(path)
+    feed.write.option("timestampFormat", ISO_MICROS).option("timeZone", "UTC").json(path)
     back = (spark.read.option("inferTimestamp", True).option("timestampFormat", ISO_MICROS)
             .option("prefersDecimal", False).json(path))
     return back.select("topic", "partition_id", "msg_offset", F.col("event_ts").cast("timestamp"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.dates import add_calendar_fields
+from kestrel.functions.dates import add_calendar_fields, utc_wall
 from kestrel.functions.formatting import labelled_line, name_value_map
 from kestrel.operators.broadcast import broadcast_if_small
 from kestrel.operators import relational as R
@@ -19,7 +19,7 @@ MONEY = "decimal(38,2)"
 
 
 def _utc_date(col: str = "order_date"):
-    return F.to_date(F.col(col)).alias(col)
+    return F.to_date(utc_wall(col)).alias(col)
 
 
 # ------------------------------------------------------------------ daily revenue
@@ -334,7 +334,7 @@ def orders_pipe_export(spark: SparkSession, base_dir: str, target: str | None =
     """Orders as ``|``-separated text with ``NULL`` for nulls; returns the written lines."""
     target = target or scratch_dir(spark, "orders_pipe_export")
     orders = read_table(spark, base_dir, "shop_orders")
-    delimited_lines(orders, "|", "NULL", {"order_date": "yyyy-MM-dd HH:mm:ss"}).write.text(target)
+    delimited_lines(orders, "|", "NULL").write.text(target)
     return spark.read.text(target).withColumnRenamed("value", "line")
 
 
@@ -354,9 +354,9 @@ def append_daily(spark: SparkSession, df: DataFrame, table: str, ts_col: str,
     Each run filters one day, which Parquet scans answer from row-group
     statistics; the list of days is small (one value per calendar day).
     """
-    days = [r[0] for r in df.select(F.to_date(ts_col).alias("d")).distinct().orderBy("d").collect()]
+    days = [r[0] for r in df.select(F.to_date(utc_wall(ts_col)).alias("d")).distinct().orderBy("d").collect()]
     for day in days:
-        one_day = df.where(F.to_date(F.col(ts_col)) == F.lit(day))
+        one_day = df.where(F.to_date(utc_wall(ts_col)) == F.lit(day))
         append_table(one_day, table, location=location)
     return days
 
@@ -376,7 +376,7 @@ def csv_orders_to_parquet(spark: SparkSession, src: str, dst: str) -> DataFrame:
     """Read an orders CSV export (header, ``yyyy-MM-dd HH:mm:ss`` times) under the
     declared schema and write it as Parquet; fails if ``dst`` already exists."""
     df = (spark.read.option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-          .schema(SCHEMAS["shop_orders"]).csv(src))
+          .option("timeZone", "UTC").schema(SCHEMAS["shop_orders"]).csv(src))
     df.write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)
 

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.dates import utc_day_text
 from kestrel.operators.broadcast import broadcast_if_small
 from kestrel.plans.common import read_table, scratch_dir
 from kestrel.plans.feed import staff_records, word_counts
@@ -100,7 +101,7 @@ def stream_to_console(spark: SparkSession, base_dir: str, num_rows: int = 1000)
 # ------------------------------------------------------------------ archive and keyed table
 
 def archive_rows(feed: DataFrame) -> DataFrame:
-    return feed.select(F.date_format("arrival_ts", "yyyy-MM-dd").alias("day"), "value")
+    return feed.select(utc_day_text("arrival_ts").alias("day"), "value")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.dates import utc_datetime_text
+
 SNAPSHOT_STAMP = "%d-%m-%Y-%H-%M-%S"  # dd-MM-yyyy-HH-mm-ss
 
 
@@ -125,20 +127,21 @@ def append_table(df: DataFrame, name: str, fmt: str = "parquet",
 
 
 def delimited_lines(df: DataFrame, sep: str = "|", null: str = "NULL",
-                    formats: dict | None = None, name: str = "line") -> DataFrame:
+                    name: str = "line") -> DataFrame:
     """Each row as one unquoted line of its columns, nulls written as ``null``.
 
-    ``formats`` maps a column to a ``date_format`` pattern for timestamps.
+    Timestamps are written as ``yyyy-MM-dd HH:mm:ss`` in UTC.
     """
-    formats = formats or {}
     cols = []
-    for c in df.columns:
-        v = F.date_format(F.col(c), formats[c]) if c in formats else F.col(c).cast("string")
+    for field in df.schema.fields:
+        c = field.name
+        is_time = field.dataType.typeName() == "timestamp"
+        v = utc_datetime_text(c) if is_time else F.col(c).cast("string")
         cols.append(F.coalesce(v, F.lit(null)))
     return df.select(F.concat_ws(sep, *cols).alias(name))
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = "|", null: str = "NULL",
-                     formats: dict | None = None, mode: str = "errorifexists") -> None:
+                     mode: str = "errorifexists") -> None:
     """A result as separated text, one line per row, with a null token and no quoting."""
-    delimited_lines(df, sep, null, formats).write.mode(mode).text(path)
+    delimited_lines(df, sep, null).write.mode(mode).text(path)
