@@ -40,14 +40,17 @@ def bucket_of(col: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def write_bucketed(df: DataFrame, key: str, buckets: int, path: str) -> None:
+def write_bucketed(df: DataFrame, key: str, buckets: int, path: str, files_per_bucket: int = 1) -> None:
     """Store ``df`` in ``buckets`` folders by a hash of ``key``.
 
     A lookup of one key then lists and reads a single folder.  Rows are
-    shuffled on the bucket so each folder is written by one task per bucket.
+    shuffled on (bucket, spread) so each folder gets ``files_per_bucket`` files
+    written by as many tasks; the spread splits a bucket that holds a hot key.
     """
     b = bucket_of(F.col(key), buckets)
-    (df.withColumn(BUCKET, b).repartition(buckets, BUCKET)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_bucket))
+    (df.withColumn(BUCKET, b).withColumn("_spread", spread)
+     .repartition(buckets * files_per_bucket, BUCKET, "_spread").drop("_spread")
      .write.mode("errorifexists").partitionBy(BUCKET).parquet(path))
 
 

@@ -11,6 +11,7 @@ from kestrel.functions.dates import add_calendar_fields, utc_wall
 from kestrel.functions.formatting import labelled_line, name_value_map
 from kestrel.operators.broadcast import broadcast_if_small
 from kestrel.operators import relational as R
+from kestrel.operators.layout import lookup_bucketed, write_bucketed
 from kestrel.plans.common import read_table, scratch_dir, write_and_read_back
 from kestrel.sinks.files import append_table, delimited_lines, write_snapshot
 from kestrel.sources.tables import SCHEMAS
@@ -351,12 +352,15 @@ def append_daily(spark: SparkSession, df: DataFrame, table: str, ts_col: str,
                  location: str) -> list[dt.date]:
     """Append ``df`` to ``table`` one UTC day at a time, creating it on the first run.
 
-    Each run filters one day, which Parquet scans answer from row-group
-    statistics; the list of days is small (one value per calendar day).
+    Each run keeps ``day_start <= ts < next_day_start``, a range on the stored
+    column that Parquet scans answer from row-group statistics; the list of
+    days is small (one value per calendar day).
     """
     days = [r[0] for r in df.select(F.to_date(utc_wall(ts_col)).alias("d")).distinct().orderBy("d").collect()]
     for day in days:
-        one_day = df.where(F.to_date(utc_wall(ts_col)) == F.lit(day))
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        end = start + dt.timedelta(days=1)
+        one_day = df.where((F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end)))
         append_table(one_day, table, location=location)
     return days
 
@@ -383,17 +387,22 @@ def csv_orders_to_parquet(spark: SparkSession, src: str, dst: str) -> DataFrame:
 
 def orders_of_customer_from(spark: SparkSession, layout_path: str, customer_id: int,
                             buckets: int) -> DataFrame:
-    from kestrel.operators.layout import lookup_bucketed
+    """Orders of one customer from a customer-bucketed layout; only the bucket
+    folder holding the customer is listed and read."""
     return lookup_bucketed(spark, layout_path, "customer_id", customer_id, buckets,
                            SCHEMAS["shop_orders"])
 
 
 def orders_of_customer(spark: SparkSession, base_dir: str, customer_id: int = 7,
-                       buckets: int = 16) -> DataFrame:
-    """Orders of one customer, read from orders laid out in customer buckets."""
-    from kestrel.operators.layout import write_bucketed
+                       buckets: int = 64, files_per_bucket: int = 4) -> DataFrame:
+    """Orders of one customer, read from orders laid out in customer buckets.
+
+    Size ``buckets * files_per_bucket`` so each written file is a comfortable
+    size; a hot customer's bucket is still written by ``files_per_bucket`` tasks.
+    """
     path = scratch_dir(spark, "orders_by_customer")
-    write_bucketed(read_table(spark, base_dir, "shop_orders"), "customer_id", buckets, path)
+    write_bucketed(read_table(spark, base_dir, "shop_orders"), "customer_id", buckets, path,
+                   files_per_bucket)
     return orders_of_customer_from(spark, path, customer_id, buckets)
 
 
