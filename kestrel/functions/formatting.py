@@ -25,3 +25,9 @@ def name_value_map(columns: Sequence[str]) -> Column:
     for c in columns:
         args += [F.lit(c), F.col(c).cast("string")]
     return F.create_map(*args)
+
+
+def format_rows(df, columns: Sequence[str], key: str | None = None):
+    """Each row as a labelled ``line`` and a name-to-value map ``fields``."""
+    keep = [key] if key else []
+    return df.select(*keep, labelled_line(columns).alias("line"), name_value_map(columns).alias("fields"))

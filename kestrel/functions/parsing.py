@@ -83,3 +83,11 @@ def json_object_with_keys(text, schema: str, allowed_keys=None) -> tuple[Column,
         extra = F.array_except(keys, F.array(*[F.lit(k) for k in allowed_keys]))
         good = good & (F.size(extra) == 0)
     return parsed, F.coalesce(good, F.lit(False))
+
+
+def parse_json_records(df, col: str, schema: str, allowed_keys=None):
+    """Adds ``parsed`` (the struct) and ``is_good`` to rows holding JSON text;
+    see :func:`json_object_with_keys`.  Keep ``is_good`` rows, and count or
+    quarantine the others in the same pass that writes them."""
+    parsed, good = json_object_with_keys(col, schema, allowed_keys)
+    return df.withColumn("parsed", parsed).withColumn("is_good", good)

@@ -47,3 +47,13 @@ def characters(text) -> Column:
 def char_length(text) -> Column:
     """Length in code points."""
     return F.length(_c(text))
+
+
+def tokenize(df, col: str, sep: str = " ", flatten: bool = True, name: str = "token"):
+    """Tokens of a text column: one row per token with its 1-based ``position``
+    when ``flatten``, else an array column ``tokens``."""
+    toks = split_tokens(col, sep)
+    if not flatten:
+        return df.withColumn("tokens", toks)
+    return (df.select("*", F.posexplode(toks).alias("_pos", name))
+            .withColumn("position", F.col("_pos") + 1).drop("_pos"))

@@ -65,6 +65,17 @@ def filter_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
     return df.where(F.col(col).like(pattern))
 
 
+def filter_compound(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows where a boolean expression is true; null (unknown) drops the row."""
+    return df.where(predicate)
+
+
+def filter_nested(df: DataFrame, path: str, value) -> DataFrame:
+    """Rows whose nested field (``address.city``) equals ``value``; a missing
+    parent or a null field never matches."""
+    return df.where(F.col(path) == F.lit(value))
+
+
 def drop_header_and_blanks(lines: DataFrame, header: str, col: str = "value") -> DataFrame:
     """Remove every line equal to ``header`` and every empty line (spaces stay)."""
     c = F.col(col)
@@ -216,6 +227,13 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, position: str = "po
     return top.select(F.row_number().over(w).alias(position), "*")
 
 
+def take_ordered(df: DataFrame, order_by: Sequence[Column], k: int, reverse: bool = False,
+                 position: str = "position") -> DataFrame:
+    """The first ``k`` rows under a caller's ordering (or its reverse), numbered."""
+    order = [c.desc() if reverse else c.asc() for c in order_by]
+    return top_k(df, order, k, position)
+
+
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """Any ``n`` rows; which ones is not defined."""
     return df.limit(n)

@@ -60,6 +60,11 @@ def store_matches(fact: DataFrame, offers: DataFrame) -> DataFrame:
     return joined.drop("_terr", "_store_no")
 
 
+def join_include_list(fact: DataFrame, offers: DataFrame) -> DataFrame:
+    """Inner join of the fact to the store include list (see :func:`store_matches`)."""
+    return store_matches(fact, offers)
+
+
 def enrich_dimensions(fact: DataFrame, dayparts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Left joins that add ``daypart_desc`` and ``weekday_name``."""
     dp = broadcast_if_small(dayparts.select("daypart_id", "daypart_desc"))
@@ -75,7 +80,7 @@ def offer_datamart_of(fact: DataFrame, offers: DataFrame, dayparts: DataFrame,
         & (as_integer("line_seq", "int") == 1)
         & (as_integer("offer_applied", "int") == 1)
         & (F.col("event_type") == F.lit("TRX_Sale")))
-    listed = store_matches(sales.select(*PASS_THROUGH, "net_amount", "tax_amount", *ID_COLUMNS),
+    listed = join_include_list(sales.select(*PASS_THROUGH, "net_amount", "tax_amount", *ID_COLUMNS),
                            offers)
     enriched = fill_measures(enrich_dimensions(listed, dayparts, calendar))
     return enriched.select(*PASS_THROUGH, "weekday_name", "daypart_desc", "net_amount",

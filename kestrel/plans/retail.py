@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import add_calendar_fields, utc_wall
-from kestrel.functions.formatting import labelled_line, name_value_map
+from kestrel.functions.formatting import format_rows
 from kestrel.operators.broadcast import broadcast_if_small
 from kestrel.operators import relational as R
 from kestrel.operators.layout import lookup_bucketed, write_bucketed
@@ -232,14 +232,18 @@ SELECT order_id, 3 AS rule, status FROM shop_orders
 """
 
 
-def order_items_joined(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders = read_table(spark, base_dir, "shop_orders")
-    items = read_table(spark, base_dir, "order_items")
+def join_orders_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per item whose order exists, with the order's date, customer and status."""
     return (items.join(orders, "order_id")
             .select("order_id", "order_date", "customer_id", "status", "item_id",
                     "product_id", "quantity", "subtotal"))
 
 
+def order_items_joined(spark: SparkSession, base_dir: str) -> DataFrame:
+    return join_orders_items(read_table(spark, base_dir, "shop_orders"),
+                             read_table(spark, base_dir, "order_items"))
+
+
 ORDER_ITEMS_JOINED_SQL = """
 SELECT o.order_id, o.order_date, o.customer_id, o.status, i.item_id, i.product_id,
        i.quantity, i.subtotal
@@ -251,9 +255,8 @@ def earliest_orders(spark: SparkSession, base_dir: str, k: int = 100, order_by=N
                     reverse: bool = False) -> DataFrame:
     """First ``k`` orders by ``order_by`` (default order time, then id)."""
     cols = order_by or ["order_date", "order_id"]
-    order = [F.col(c).desc() if reverse else F.col(c).asc() for c in cols]
     orders = read_table(spark, base_dir, "shop_orders")
-    return R.top_k(orders, order, k)
+    return R.take_ordered(orders, [F.col(c) for c in cols], k, reverse)
 
 
 EARLIEST_ORDERS_SQL = """
@@ -268,10 +271,8 @@ def orders_preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame
 
 
 def order_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    cols = ["order_id", "customer_id", "status"]
     orders = read_table(spark, base_dir, "shop_orders")
-    return orders.select("order_id", labelled_line(cols).alias("line"),
-                         name_value_map(cols).alias("fields"))
+    return format_rows(orders, ["order_id", "customer_id", "status"], key="order_id")
 
 
 def order_calendar_fields(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,9 +22,10 @@ from kestrel.plans.common import read_table, scratch_dir
 from kestrel.plans.feed import staff_records, word_counts
 from kestrel.sources.tables import SCHEMAS, stream_table
 from kestrel.streaming import operators as S
-from kestrel.streaming.sinks import (changelog_writer, console_writer, fan_out, latest,
-                                     run_available, to_changelog, to_files, upsert_table,
-                                     upsert_writer)
+from kestrel.streaming import sinks as K
+from kestrel.streaming.sinks import (changelog_writer, console_writer, latest, run_available,
+                                     stream_relay, stream_to_files, stream_upsert, to_changelog,
+                                     to_files, upsert_table, upsert_writer)
 from kestrel.streaming.sources import feed_as_topic_records, stream_files
 
 LATENESS = "7 hours"  # messages arrive up to 6 hours after their event time
@@ -64,7 +65,7 @@ def stream_topic_source(spark: SparkSession, base_dir: str,
 
 def stream_error_filter(spark: SparkSession, base_dir: str, needle: str = "error") -> DataFrame:
     out, cp = _paths(spark, "error_filter")
-    logs = S.filter_contains(_feed(spark, base_dir, "access_log"), needle)
+    logs = S.stream_filter(_feed(spark, base_dir, "access_log"), needle)
     run_available(to_files(logs.select("msg_offset", "arrival_ts", "value"), out, cp))
     return spark.read.parquet(out)
 
@@ -76,14 +77,11 @@ def stream_relay_prefixed(spark: SparkSession, base_dir: str, source_topic: str
     and a target topic it goes to the Kafka sink, which keeps one producer per
     executor; otherwise to files, and the relayed messages are returned."""
     out, cp = _paths(spark, "relay")
-    relayed = S.prefixed(_feed(spark, base_dir, source_topic), prefix)
+    source = _feed(spark, base_dir, source_topic)
     if brokers and target_topic:
-        query = (relayed.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-                 .option("topic", target_topic).option("checkpointLocation", cp)
-                 .trigger(availableNow=True).start())
-        run_available(query)
-        return relayed.sparkSession.createDataFrame([], "value STRING")
-    run_available(to_files(relayed, out, cp))
+        run_available(stream_relay(source, brokers, target_topic, prefix, cp))
+        return spark.createDataFrame([], "value STRING")
+    run_available(to_files(S.prefixed(source, prefix), out, cp))
     return spark.read.parquet(out)
 
 
@@ -111,8 +109,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def stream_archive_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every message stored as a text line in a folder per UTC arrival day."""
     out, cp = _paths(spark, "archive")
-    run_available(to_files(archive_rows(_feed(spark, base_dir)), out, cp, fmt="text",
-                           partition_by=["day"]))
+    run_available(stream_to_files(archive_rows(_feed(spark, base_dir)), out, cp, fmt="text",
+                                  partition_by=["day"]))
     return read_archive(spark, out)
 
 
@@ -123,10 +121,7 @@ def stream_staff_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staff messages parsed and upserted by id; the latest record per id wins."""
     out, cp = _paths(spark, "staff_table")
     records = staff_records(_feed(spark, base_dir, "staff"))
-    query = (records.writeStream.option("checkpointLocation", cp)
-             .foreachBatch(upsert_writer(out, "id", STAFF_ORDER))
-             .trigger(availableNow=True).start())
-    run_available(query)
+    run_available(stream_upsert(records, "id", STAFF_ORDER, out, cp))
     return upsert_table(spark, out, "id", STAFF_ORDER, STAFF_COLUMNS)
 
 
@@ -145,11 +140,8 @@ def stream_fan_out(spark: SparkSession, base_dir: str, console_rows: int = 20) -
         (archive_rows(batch).write.mode("overwrite").partitionBy("day")
          .text(os.path.join(archive, f"batch_id={batch_id}")))
 
-    query = (_feed(spark, base_dir).writeStream.option("checkpointLocation", cp)
-             .foreachBatch(fan_out(lambda b, i: console(b.limit(console_rows), i), staff_sink,
-                                   archive_sink))
-             .trigger(availableNow=True).start())
-    run_available(query)
+    sinks = [lambda b, i: console(b.limit(console_rows), i), staff_sink, archive_sink]
+    run_available(K.stream_fan_out(_feed(spark, base_dir), sinks, cp))
     return upsert_table(spark, table, "id", STAFF_ORDER, STAFF_COLUMNS)
 
 
@@ -170,7 +162,7 @@ def stream_batch_word_count(spark: SparkSession, base_dir: str, interval: str =
 def stream_running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Post word counts since the stream started; state and offsets are checkpointed."""
     out, cp = _paths(spark, "running_words")
-    run_available(to_changelog(S.running_counts(_posts(spark, base_dir)), out, cp))
+    run_available(to_changelog(S.stream_running_count(_posts(spark, base_dir)), out, cp))
     return latest(spark, out, ["word"])
 
 

@@ -18,6 +18,11 @@ def filter_contains(lines: DataFrame, needle: str = "error", col: str = "value")
     return lines.where(F.col(col).contains(needle))
 
 
+def stream_filter(lines: DataFrame, needle: str = "error", col: str = "value") -> DataFrame:
+    """Lines of a stream that contain ``needle``; append mode, no state."""
+    return filter_contains(lines, needle, col)
+
+
 def prefixed(messages: DataFrame, prefix: str, col: str = "value") -> DataFrame:
     """Each message value with ``prefix`` in front."""
     return messages.select(F.concat(F.lit(prefix), F.col(col)).alias("value"))
@@ -48,6 +53,11 @@ def running_counts(posts: DataFrame, col: str = "value") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
+def stream_running_count(posts: DataFrame, col: str = "value") -> DataFrame:
+    """Word counts since the stream started (run in update mode with a checkpoint)."""
+    return running_counts(posts, col)
+
+
 def combine_panes(pane_counts: DataFrame, length_s: int, slide_s: int) -> DataFrame:
     """Long sliding windows from per-slide counts.
 

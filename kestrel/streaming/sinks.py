@@ -108,3 +108,35 @@ def fan_out(*sinks: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, in
         finally:
             batch.unpersist()
     return write
+
+
+def stream_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "text",
+                    partition_by: Sequence[str] = (), trigger: dict | None = None) -> StreamingQuery:
+    """Store a stream as files, appending each batch exactly once (see :func:`to_files`)."""
+    return to_files(stream, path, checkpoint, fmt, partition_by, trigger)
+
+
+def stream_upsert(records: DataFrame, key: str, order_by: Sequence[str], target: str,
+                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Upsert parsed records by ``key`` into the table at ``target`` (created on
+    the first batch); read it with :func:`upsert_table`."""
+    return (records.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(upsert_writer(target, key, order_by))
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def stream_relay(messages: DataFrame, brokers: str, topic: str, prefix: str, checkpoint: str,
+                 col: str = "value", trigger: dict | None = None) -> StreamingQuery:
+    """Forward each message to ``topic`` with ``prefix`` added, through the Kafka
+    sink, which keeps one producer per executor for all batches."""
+    out = messages.select(F.concat(F.lit(prefix), F.col(col)).alias("value"))
+    return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+            .option("topic", topic).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def stream_fan_out(stream: DataFrame, sinks: Sequence[Callable[[DataFrame, int], None]],
+                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Send every batch to each sink in order from one persisted read (see :func:`fan_out`)."""
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(fan_out(*sinks)).trigger(**(trigger or {"availableNow": True})).start())
