@@ -212,3 +212,48 @@ def test_registered_pandas_function_agrees_with_native_label(spark):
     got = spark.sql("SELECT py_epoch_label(t) AS a FROM epochs").collect()
     native = df.select(D.epoch_to_text("t").alias("b")).collect()
     assert [r.a for r in got] == [r.b for r in native]
+
+
+def test_tokenize_rows_and_arrays(spark):
+    from kestrel.functions.text import tokenize
+    df = spark.createDataFrame([(1, "a  b "), (2, "   "), (3, "x")], "id INT, t STRING")
+    assert rows(tokenize(df, "t"), "id", "position", "token") == [(1, 1, "a"), (1, 2, ""), (1, 3, "b"),
+                                                                  (3, 1, "x")]
+    assert rows(tokenize(df, "t", flatten=False), "id", "tokens") == [(1, ["a", "", "b"]), (2, []), (3, ["x"])]
+
+
+def test_format_rows_line_and_map(spark):
+    from kestrel.functions.formatting import format_rows
+    df = spark.createDataFrame([(1, None, "OPEN")], "order_id BIGINT, customer_id BIGINT, status STRING")
+    r = format_rows(df, ["order_id", "customer_id", "status"], key="order_id").first()
+    assert r.line == "order_id: 1, customer_id: null, status: OPEN"
+    assert r.fields == {"order_id": "1", "customer_id": None, "status": "OPEN"}
+
+
+def test_json_records_flag_bad_and_unknown_keys(spark):
+    from kestrel.functions.parsing import parse_json_records
+    # made-up documents for the test, one truncated and one with an extra key
+    df = spark.createDataFrame([('{"a": 1, "b": "x"}',), ('{"a": 2, "c": 3}',), ('{"a": 3',), ("[1, 2]",),
+                                (None,)], "t STRING")
+    strict = parse_json_records(df, "t", "a INT, b STRING, _corrupt_record STRING", ["a", "b"])
+    assert [r.is_good for r in strict.collect()] == [True, False, False, False, False]
+    loose = parse_json_records(df, "t", "a INT, b STRING, _corrupt_record STRING")
+    assert [r.is_good for r in loose.collect()] == [True, True, False, False, False]
+
+
+def test_take_ordered_reverse_and_nested_filter(spark):
+    df = spark.createDataFrame([(i, (f"c{i % 2}",)) for i in range(6)], "id INT, address STRUCT<city: STRING>")
+    assert rows(R.take_ordered(df, [F.col("id")], 2, reverse=True), "position", "id") == [(1, 5), (2, 4)]
+    assert rows(R.filter_nested(df, "address.city", "c1"), "id") == [(1,), (3,), (5,)]
+
+
+def test_stream_sources_build_without_connecting(spark):
+    from kestrel.streaming.sources import normalize_topic_records, stream_socket
+    lines = stream_socket(spark, "localhost", 9)
+    assert lines.isStreaming and lines.columns == ["value"]
+    # records shaped like the broker source's rows, made up for the test
+    raw = spark.createDataFrame(
+        [("posts", 0, 7, dt.datetime(2026, 3, 1, 12, 0), bytearray(b"hi #tag"), None)],
+        "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY, key BINARY")
+    assert [tuple(r) for r in normalize_topic_records(raw).collect()] == [
+        ("posts", 0, 7, dt.datetime(2026, 3, 1, 12, 0), "hi #tag")]
