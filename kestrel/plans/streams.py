@@ -85,8 +85,9 @@ def stream_relay_prefixed(spark: SparkSession, base_dir: str, source_topic: str
     return spark.read.parquet(out)
 
 
-def stream_to_console(spark: SparkSession, base_dir: str, num_rows: int = 1000) -> DataFrame:
-    """Dayparts read as a stream and printed batch by batch; returns the rows shown."""
+def stream_to_console(spark: SparkSession, base_dir: str, num_rows: int | None = None) -> DataFrame:
+    """Dayparts read as a stream and printed batch by batch, every row once;
+    returns the rows shown."""
     root = scratch_dir(spark, "console")
     shown, cp = os.path.join(root, "shown"), os.path.join(root, "checkpoint")
     rows = stream_table(spark, base_dir, "dayparts")
@@ -130,7 +131,7 @@ def stream_fan_out(spark: SparkSession, base_dir: str, console_rows: int = 20) -
     in that order, from one persisted read of the batch."""
     root = scratch_dir(spark, "fan_out")
     table, archive, cp = (os.path.join(root, p) for p in ("staff", "archive", "checkpoint"))
-    console = console_writer(console_rows)
+    console = console_writer(console_rows)  # the first rows of each batch
     staff = upsert_writer(table, "id", STAFF_ORDER)
 
     def staff_sink(batch: DataFrame, batch_id: int) -> None:
@@ -140,7 +141,7 @@ def stream_fan_out(spark: SparkSession, base_dir: str, console_rows: int = 20) -
         (archive_rows(batch).write.mode("overwrite").partitionBy("day")
          .text(os.path.join(archive, f"batch_id={batch_id}")))
 
-    sinks = [lambda b, i: console(b.limit(console_rows), i), staff_sink, archive_sink]
+    sinks = [console, staff_sink, archive_sink]
     run_available(K.stream_fan_out(_feed(spark, base_dir), sinks, cp))
     return upsert_table(spark, table, "id", STAFF_ORDER, STAFF_COLUMNS)
 

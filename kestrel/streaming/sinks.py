@@ -85,13 +85,23 @@ def upsert_table(spark: SparkSession, path: str, key: str, order_by: Sequence[st
     return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in columns if c != key])
 
 
-def console_writer(num_rows: int = 1000, shown: str | None = None) -> Callable[[DataFrame, int], None]:
-    """Print each non-empty batch for a person to watch; optionally keep what was shown."""
+def console_writer(num_rows: int | None = 20, shown: str | None = None) -> Callable[[DataFrame, int], None]:
+    """Print each non-empty batch for a person to watch; optionally keep what was shown.
+
+    With ``num_rows`` the first rows of each batch are printed, like Spark's
+    console sink.  With ``None`` every row is printed, streamed to the driver
+    one partition at a time so a large batch never has to fit there at once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         print(f"-------- batch {batch_id} --------")
-        batch.show(num_rows, truncate=False)
+        if num_rows is None:
+            print(" | ".join(batch.columns))
+            for row in batch.toLocalIterator():
+                print(" | ".join("null" if v is None else str(v) for v in row))
+        else:
+            batch.show(num_rows, truncate=False)
         if shown:
             batch.write.mode("overwrite").parquet(os.path.join(shown, f"{BATCH}={batch_id}"))
     return write
