@@ -36,9 +36,14 @@ def strip_one_trailing(text, sep: str) -> Column:
     return F.when(t.endswith(sep), F.substring(t, F.lit(1), F.length(t) - F.lit(len(sep)))).otherwise(t)
 
 
+def regex_literal(text: str) -> str:
+    """A Java regular expression matching ``text`` literally."""
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def split_fields(text, sep: str) -> Column:
     """Split on a literal separator, keeping empty fields."""
-    return F.split(_c(text), "".join("\\" + c if c in r".^$*+?{}[]\|()" else c for c in sep), -1)
+    return F.split(_c(text), regex_literal(sep), -1)
 
 
 def extract_fields(text, sep: str, spec: Sequence[tuple[str, int, str]]) -> list[Column]:

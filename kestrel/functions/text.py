@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kestrel.functions.parsing import regex_literal
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -29,9 +31,9 @@ def split_tokens(text, sep: str = " ") -> Column:
         return characters(text)
     if sep == " ":
         return words(text)
-    escaped = "".join("\\" + c if c in r".^$*+?{}[]\|()" else c for c in sep)
-    t = F.regexp_replace(_c(text), "(" + escaped + ")+$", "")
-    return F.when(F.length(t) > 0, F.split(t, escaped, -1)).otherwise(F.array().cast("array<string>"))
+    literal = regex_literal(sep)
+    t = F.regexp_replace(_c(text), "(?:" + literal + ")+\\z", "")
+    return F.when(F.length(t) > 0, F.split(t, literal, -1)).otherwise(F.array().cast("array<string>"))
 
 
 def word_total(text) -> Column:

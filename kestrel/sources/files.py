@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kestrel.functions.parsing import strip_one_trailing
+from kestrel.functions.parsing import split_fields, strip_one_trailing
 
 CORRUPT = "_corrupt_record"
 
@@ -34,10 +34,6 @@ def read_whole_files(spark: SparkSession, path: str | Sequence[str],
                     F.col("value").alias("content")))
 
 
-def _escape(sep: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in sep)
-
-
 def parse_delimited(lines: DataFrame, schema: StructType, sep: str = ",",
                     col: str = "value", strip_trailing: bool = True) -> DataFrame:
     """Split unquoted delimited lines into typed columns.
@@ -51,7 +47,7 @@ def parse_delimited(lines: DataFrame, schema: StructType, sep: str = ",",
     line = F.col(col)
     if strip_trailing:
         line = strip_one_trailing(line, sep)
-    parts = F.split(line, _escape(sep), -1)
+    parts = split_fields(line, sep)
     n = len(schema.fields)
     good = F.size(parts) == F.lit(n)
     cols = []
