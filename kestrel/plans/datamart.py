@@ -226,13 +226,24 @@ def pos_distinct_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 POS_DISTINCT_LINES_SQL = "SELECT DISTINCT * FROM pos_sales"
 
 
-def datamart_projection(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nine fact columns plus ``country_code`` 840, over a fact cached for reuse.
+def cache_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table, cached once for the session.
 
-    The cached fact is the shared input of later datamart queries in the same
-    session; it spills to disk rather than failing when memory runs short.
+    Spark matches cached data by plan, so every later query that scans the same
+    table (the datamart, the enrichment, the measures) reads the cache instead
+    of the files.  Partitions that do not fit in memory spill to disk.
     """
-    fact = read_table(spark, base_dir, "pos_sales").persist(StorageLevel.MEMORY_AND_DISK)
+    return read_table(spark, base_dir, "pos_sales").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def release_fact(spark: SparkSession, base_dir: str) -> None:
+    """Drop the cached fact when the datamart work is done."""
+    read_table(spark, base_dir, "pos_sales").unpersist()
+
+
+def datamart_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nine fact columns plus ``country_code`` 840, over the cached fact."""
+    fact = cache_fact(spark, base_dir)
     return fact.select(*PASS_THROUGH, F.lit(US_TERRITORY).cast("int").alias("country_code"))
 
 

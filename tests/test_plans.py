@@ -93,3 +93,13 @@ def test_global_numbering_reuses_the_sort(spark, sf_small):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in final or "ShuffleQueryStage" in final
+
+
+def test_cached_fact_serves_later_queries(spark, sf_small):
+    datamart.datamart_projection(spark, sf_small).count()
+    try:
+        text = plan(datamart.pos_enrich_dimensions(spark, sf_small))
+        assert "InMemoryTableScan" in text
+    finally:
+        datamart.release_fact(spark, sf_small)
+    assert "InMemoryTableScan" not in plan(datamart.pos_enrich_dimensions(spark, sf_small))
