@@ -31,6 +31,7 @@ def merge_partials(partials: pd.DataFrame) -> pd.DataFrame:
 
 
 def custom_two_phase_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Truncated mean quantity per product from a two-phase Python aggregate."""
     items = read_table(spark, base_dir, "order_items").select("product_id", "quantity")
     sums = aggregate_with(items, "product_id", quantity_partials, merge_partials,
                           "product_id BIGINT, total BIGINT, n BIGINT")
@@ -54,6 +55,7 @@ def post_tokens(batch: pd.DataFrame) -> pd.DataFrame:
 
 
 def custom_tokenizer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post tokens produced by a Python function, one row per token."""
     posts = (read_table(spark, base_dir, "feed_messages").where(F.col("topic") == "posts")
              .select("topic", "partition_id", "msg_offset", "value"))
     return flat_map(posts, post_tokens,
@@ -85,6 +87,7 @@ def subtotal_extremes(state: SubtotalRange, batches: Iterator[pd.DataFrame]) ->
 
 
 def custom_partition_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Smallest and largest subtotal from a per-partition Python function."""
     items = read_table(spark, base_dir, "order_items").select("subtotal")
     per_partition = map_partitions(items, SubtotalRange, subtotal_extremes,
                                    "lo DECIMAL(18,2), hi DECIMAL(18,2)")
@@ -104,6 +107,7 @@ def price_histogram(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def custom_group_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price histogram computed by a Python function over each whole category."""
     products = read_table(spark, base_dir, "products").select("category_id", "price")
     return map_groups(products, "category_id", price_histogram,
                       "category_id INT, bins ARRAY<BIGINT>, rejected BIGINT, no_price BIGINT")

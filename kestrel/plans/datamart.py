@@ -155,6 +155,7 @@ def offer_sales_by_weekday_daypart_of(datamart: DataFrame) -> DataFrame:
 
 
 def offer_sales_by_weekday_daypart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offer datamart lines, orders, amounts and seconds per weekday and daypart."""
     offers, dayparts, calendar = _dims(spark, base_dir)
     mart = offer_datamart_of(read_table(spark, base_dir, "pos_sales"), offers, dayparts, calendar)
     return offer_sales_by_weekday_daypart_of(mart)
@@ -170,6 +171,7 @@ FROM ({OFFER_DATAMART_SQL}) GROUP BY weekday_name, daypart_desc
 
 
 def pos_enrich_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every point-of-sale line with its daypart description and weekday name."""
     _, dayparts, calendar = _dims(spark, base_dir)
     fact = read_table(spark, base_dir, "pos_sales").select(
         "order_key", "line_seq", "store_code", "business_date", "daypart_id")
@@ -187,6 +189,7 @@ FROM pos_sales p LEFT JOIN dayparts d ON p.daypart_id = d.daypart_id
 
 
 def store_include_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Point-of-sale lines of stores on the include list, padding ignored."""
     fact = read_table(spark, base_dir, "pos_sales").select(
         "order_key", "line_seq", "territory_code", "store_code")
     return store_matches(fact, read_table(spark, base_dir, "store_offers")).select(
@@ -202,6 +205,7 @@ FROM pos_sales p JOIN store_offers o
 
 
 def pos_fill_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed order measures per line with zero defaults and a gross amount."""
     fact = read_table(spark, base_dir, "pos_sales")
     return fill_measures(fact).select("order_key", "line_seq", "net_amount", "tax_amount",
                                       "gross_amount", "item_qty", "order_seconds")
@@ -220,6 +224,7 @@ FROM pos_sales
 
 
 def pos_distinct_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Point-of-sale lines with exact repeats removed."""
     return read_table(spark, base_dir, "pos_sales").distinct()
 
 
@@ -255,5 +260,6 @@ FROM pos_sales
 
 
 def pos_lines_by_store_hash(spark: SparkSession, base_dir: str, n: int = 200) -> DataFrame:
+    """Point-of-sale lines hash-partitioned so each store's lines sit together."""
     fact = read_table(spark, base_dir, "pos_sales").select("order_key", "line_seq", "store_code")
     return partition_by_hash(fact, "store_code", n)

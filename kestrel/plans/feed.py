@@ -36,6 +36,7 @@ def word_counts(texts: DataFrame, col: str = "value") -> DataFrame:
 
 
 def word_count(spark: SparkSession, base_dir: str, min_count: int = 1) -> DataFrame:
+    """Occurrences of each word over all posts, at least ``min_count``."""
     counts = word_counts(topic_rows(spark, base_dir, "posts"))
     return counts.where(F.col("n") >= min_count) if min_count > 1 else counts
 
@@ -85,6 +86,7 @@ GROUP BY ch
 
 
 def text_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of posts, their total characters and their total words."""
     posts = topic_rows(spark, base_dir, "posts")
     return posts.agg(F.count(F.lit(1)).alias("n_messages"),
                      F.sum(char_length("value").cast("bigint")).alias("total_chars"),
@@ -100,6 +102,7 @@ FROM feed_messages WHERE topic = 'posts'
 
 
 def tokenize_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per word of each post, with its 1-based position."""
     posts = topic_rows(spark, base_dir, "posts")
     return posts.select("topic", "partition_id", "msg_offset",
                         F.posexplode(words("value")).alias("pos", "token")).select(
@@ -123,6 +126,7 @@ def staff_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def staff_day_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per staff key and UTC day, the day's messages joined in delivery order."""
     staff = staff_rows(spark, base_dir).where(F.col("msg_key").isNotNull()).withColumn(
         "day", F.to_date(D.utc_wall("event_ts")))
     return R.concat_ordered(staff, ["msg_key", "day"], "value", ["arrival_ts", "msg_offset"])
@@ -137,6 +141,7 @@ GROUP BY msg_key, day
 
 
 def drop_header_and_blanks(spark: SparkSession, base_dir: str, header: str = STAFF_HEADER) -> DataFrame:
+    """Staff message lines without header lines and empty lines."""
     return R.drop_header_and_blanks(staff_rows(spark, base_dir).select("value"), header)
 
 
@@ -152,6 +157,7 @@ def staff_field_columns(value: str = "value") -> list[Column]:
 
 
 def staff_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staff messages split into trimmed, typed id, name and salary."""
     return staff_rows(spark, base_dir).select("msg_offset", "value", *staff_field_columns())
 
 
@@ -214,6 +220,7 @@ WHERE rn = 1
 
 
 def staff_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per staff key, the time between first and last message as text."""
     staff = staff_rows(spark, base_dir).where(F.col("msg_key").isNotNull())
     spans = staff.groupBy("msg_key").agg(
         D.span_millis(F.min("event_ts"), F.max("event_ts")).alias("span_ms"))
@@ -258,6 +265,7 @@ STAFF_SEQUENCE_FILE_ROUND_TRIP_SQL = "SELECT msg_key AS key, value FROM feed_mes
 # ------------------------------------------------------------------ event-time labels
 
 def message_date_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """UTC year, month, day, hour and minute of each message's event time."""
     feed = read_table(spark, base_dir, "feed_messages")
     return D.add_date_parts(feed, "event_ts").select(
         "topic", "partition_id", "msg_offset", "year", "month", "day", "hour", "minute")
@@ -272,6 +280,7 @@ FROM (SELECT *, timezone('UTC', event_ts) AS t FROM feed_messages)
 
 
 def period_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """UTC folder and period labels of each message's event time."""
     feed = read_table(spark, base_dir, "feed_messages")
     return D.add_period_labels(feed, "event_ts").select("msg_offset", *D.PERIOD_LABELS)
 
@@ -286,6 +295,7 @@ FROM (SELECT *, timezone('UTC', event_ts) AS t FROM feed_messages)
 
 
 def relative_periods(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """UTC labels of the hours, days and month around each message's event time."""
     feed = read_table(spark, base_dir, "feed_messages")
     return D.add_relative_periods(feed, "event_ts", days).select(
         "msg_offset", "prev_hour", "two_days_ago", "next_hour", "next_hour_folder", "prev_day",

@@ -27,6 +27,7 @@ FROM shop_orders
 
 
 def partition_profile_of_rule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and distinct customers in each partition of the customer-rule layout."""
     return partition_profile(orders_by_customer_rule(spark, base_dir), "customer_id")
 
 

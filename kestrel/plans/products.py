@@ -34,6 +34,7 @@ FROM products
 
 
 def category_price_lists(spark: SparkSession, base_dir: str, descending: bool = False) -> DataFrame:
+    """Per category, the sorted list of known prices and the product count."""
     products = read_table(spark, base_dir, "products")
     return products.groupBy("category_id").agg(
         F.sort_array(F.collect_list("price"), asc=not descending).alias("prices"),
@@ -49,6 +50,7 @@ FROM products GROUP BY category_id
 
 
 def category_product_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category, the ascending list of its product ids."""
     return R.collect_by(read_table(spark, base_dir, "products"), "category_id", "product_id",
                         "product_ids")
 
@@ -60,6 +62,7 @@ FROM products GROUP BY category_id
 
 
 def category_price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category, product prices counted in ten bins of width 10."""
     return R.histogram_by(read_table(spark, base_dir, "products"), "category_id", "price", 10, 10)
 
 
@@ -71,6 +74,7 @@ CATEGORY_PRICE_HISTOGRAM_SQL = (
 
 
 def top_products_by_price(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most expensive products, numbered."""
     products = (read_table(spark, base_dir, "products").where(F.col("price").isNotNull())
                 .select("product_id", "name", "price"))
     return R.top_k(products, _by_price(True), k)
@@ -84,6 +88,7 @@ FROM products WHERE price IS NOT NULL QUALIFY position <= 10
 
 
 def products_sorted_by_price(spark: SparkSession, base_dir: str, descending: bool = False) -> DataFrame:
+    """All products in a global price order, numbered."""
     products = read_table(spark, base_dir, "products").select("product_id", "price")
     return R.number_rows(products, _by_price(descending))
 
@@ -95,6 +100,7 @@ FROM products
 
 
 def products_in_price_range(spark: SparkSession, base_dir: str, lo: float = 13, hi: float = 19) -> DataFrame:
+    """Products whose price lies in ``[lo, hi]``."""
     products = read_table(spark, base_dir, "products").select("product_id", "category_id", "name", "price")
     return R.filter_compare(products, "price", "between", lo, hi)
 
@@ -106,6 +112,7 @@ SELECT product_id, category_id, name, price FROM products WHERE price BETWEEN 13
 
 def products_name_contains(spark: SparkSession, base_dir: str, any_of=("Tent", "Kayak"),
                            negate: bool = False) -> DataFrame:
+    """Products whose name contains any of several substrings, or none of them."""
     products = read_table(spark, base_dir, "products").select("product_id", "name")
     return R.filter_contains(products, "name", list(any_of), negate)
 
@@ -116,6 +123,7 @@ SELECT product_id, name FROM products WHERE contains(name, 'Tent') OR contains(n
 
 
 def products_name_like(spark: SparkSession, base_dir: str, pattern: str = "%Runner Shoe%") -> DataFrame:
+    """Products whose name matches a SQL LIKE pattern."""
     products = read_table(spark, base_dir, "products").select("product_id", "name")
     return R.filter_like(products, "name", pattern)
 

@@ -80,6 +80,7 @@ def top_customer_per_day_of(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def top_customer_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order date, the customer of the largest single item subtotal."""
     return top_customer_per_day_of(read_table(spark, base_dir, "shop_orders"),
                                    read_table(spark, base_dir, "order_items"))
 
@@ -141,6 +142,7 @@ ORDER BY order_total DESC, order_id ASC LIMIT 1
 
 
 def average_order_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total item revenue divided by the distinct orders that have items."""
     items = read_table(spark, base_dir, "order_items")
     out = items.agg(F.sum("subtotal").cast(MONEY).alias("revenue"),
                     F.count_distinct("order_id").alias("n_orders"))
@@ -158,6 +160,7 @@ FROM order_items
 
 
 def order_item_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row profile of the order items: counts, totals, mean and extremes."""
     items = read_table(spark, base_dir, "order_items")
     return items.agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("subtotal").alias("n_subtotal"),
@@ -177,6 +180,7 @@ FROM order_items
 
 
 def integer_mean_quantity_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product: total quantity, item rows and their truncated mean."""
     items = read_table(spark, base_dir, "order_items")
     return (R.integer_mean_by(items, "product_id", "quantity")
             .select("product_id", F.col("total").alias("total_quantity"), "n_rows",
@@ -193,6 +197,7 @@ FROM order_items GROUP BY product_id
 # ------------------------------------------------------------------ orders alone
 
 def order_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of orders per status value as stored."""
     return R.count_by(read_table(spark, base_dir, "shop_orders"), "status", "n_orders")
 
 
@@ -240,6 +245,7 @@ def join_orders_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def order_items_joined(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order item with its order's date, customer and status."""
     return join_orders_items(read_table(spark, base_dir, "shop_orders"),
                              read_table(spark, base_dir, "order_items"))
 
@@ -267,15 +273,18 @@ FROM shop_orders QUALIFY position <= 100
 
 
 def orders_preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """Any ``n`` orders, for a quick look."""
     return R.preview(read_table(spark, base_dir, "shop_orders"), n)
 
 
 def order_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order as a labelled text line and a name-to-value map."""
     orders = read_table(spark, base_dir, "shop_orders")
     return format_rows(orders, ["order_id", "customer_id", "status"], key="order_id")
 
 
 def order_calendar_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upper-case weekday name and week of the month of each order date."""
     orders = read_table(spark, base_dir, "shop_orders")
     return add_calendar_fields(orders, "order_date").select("order_id", "weekday", "week_of_month")
 
@@ -305,6 +314,7 @@ def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> Data
 
 def sql_over_registered_tables(spark: SparkSession, base_dir: str,
                                query: str = STATUS_REVENUE_QUERY) -> DataFrame:
+    """Item count and revenue per order status, answered by SQL over named tables."""
     return sql_over_views(spark, query, orders=read_table(spark, base_dir, "shop_orders"),
                           items=read_table(spark, base_dir, "order_items"))
 
@@ -367,6 +377,7 @@ def append_daily(spark: SparkSession, df: DataFrame, table: str, ts_col: str,
 
 
 def orders_daily_append(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Orders appended day by day to a catalog table; returns the table."""
     location = scratch_dir(spark, "orders_daily")
     table = table or "orders_daily_" + location.rsplit("-", 1)[-1]
     orders = read_table(spark, base_dir, "shop_orders")

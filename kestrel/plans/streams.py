@@ -64,6 +64,7 @@ def stream_topic_source(spark: SparkSession, base_dir: str,
 
 
 def stream_error_filter(spark: SparkSession, base_dir: str, needle: str = "error") -> DataFrame:
+    """Access-log lines containing ``needle``, appended as they arrive."""
     out, cp = _paths(spark, "error_filter")
     logs = S.stream_filter(_feed(spark, base_dir, "access_log"), needle)
     run_available(to_files(logs.select("msg_offset", "arrival_ts", "value"), out, cp))

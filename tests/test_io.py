@@ -197,3 +197,16 @@ def test_delimited_reader_schema(spark, tmp_path):
     schema = StructType.fromDDL("id INT, s STRING, t STRING")
     out = S.read_delimited(spark, str(tmp_path / "l.txt"), schema)
     assert bag(out) == {(None, None, None, "1,a,"): 1, (2, "b", "x", None): 1, (None, None, None, "3"): 1}
+
+
+def test_command_line_runs_a_named_job(tmp_path, sf_small):
+    import subprocess
+    import sys
+    out = tmp_path / "wc"
+    subprocess.run([sys.executable, "-m", "kestrel", "run", "word_count", "--tables", sf_small,
+                    "--out", str(out), "--format", "json", "--master", "local[2]",
+                    "--param", "min_count=50"], check=True, capture_output=True, timeout=600)
+    assert any(p.name.endswith(".json") for p in out.iterdir())
+    listed = subprocess.run([sys.executable, "-m", "kestrel", "list"], check=True, capture_output=True,
+                            text=True, timeout=600).stdout
+    assert "daily_revenue" in listed and "stream_sliding_count" in listed
