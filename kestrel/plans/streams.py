@@ -32,9 +32,13 @@ LATENESS = "7 hours"  # messages arrive up to 6 hours after their event time
 STAFF_ORDER = ["arrival_ts", "msg_offset", "name", "salary"]
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = scratch_dir(spark, name)
-    return os.path.join(root, "out"), os.path.join(root, "checkpoint")
+def _root(spark: SparkSession, name: str, root: str | None) -> str:
+    return root or scratch_dir(spark, name)
+
+
+def _paths(spark: SparkSession, name: str, root: str | None = None) -> tuple[str, str]:
+    base = _root(spark, name, root)
+    return os.path.join(base, "out"), os.path.join(base, "checkpoint")
 
 
 def _feed(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
@@ -54,18 +58,20 @@ def file_source_rows(spark: SparkSession, folder: str, schema: str, target: str,
 
 
 def stream_topic_source(spark: SparkSession, base_dir: str,
-                        topics: Sequence[str] = ("staff", "access_log", "posts")) -> DataFrame:
+                        topics: Sequence[str] = ("staff", "access_log", "posts"),
+                        root: str | None = None) -> DataFrame:
     """The stored message log read as a topic stream: value as text, the
     delivery time as the message timestamp, offsets kept in the checkpoint."""
-    out, cp = _paths(spark, "topic_source")
+    out, cp = _paths(spark, "topic_source", root)
     records = feed_as_topic_records(_feed(spark, base_dir), topics)
     run_available(to_files(records, out, cp))
     return spark.read.parquet(out)
 
 
-def stream_error_filter(spark: SparkSession, base_dir: str, needle: str = "error") -> DataFrame:
+def stream_error_filter(spark: SparkSession, base_dir: str, needle: str = "error",
+                        root: str | None = None) -> DataFrame:
     """Access-log lines containing ``needle``, appended as they arrive."""
-    out, cp = _paths(spark, "error_filter")
+    out, cp = _paths(spark, "error_filter", root)
     logs = S.stream_filter(_feed(spark, base_dir, "access_log"), needle)
     run_available(to_files(logs.select("msg_offset", "arrival_ts", "value"), out, cp))
     return spark.read.parquet(out)
@@ -73,11 +79,12 @@ def stream_error_filter(spark: SparkSession, base_dir: str, needle: str = "error
 
 def stream_relay_prefixed(spark: SparkSession, base_dir: str, source_topic: str = "access_log",
                           prefix: str = "relayed: ", brokers: str | None = None,
-                          target_topic: str | None = None) -> DataFrame:
+                          target_topic: str | None = None,
+                          root: str | None = None) -> DataFrame:
     """Each message of ``source_topic`` forwarded with ``prefix``.  With brokers
     and a target topic it goes to the Kafka sink, which keeps one producer per
     executor; otherwise to files, and the relayed messages are returned."""
-    out, cp = _paths(spark, "relay")
+    out, cp = _paths(spark, "relay", root)
     source = _feed(spark, base_dir, source_topic)
     if brokers and target_topic:
         run_available(stream_relay(source, brokers, target_topic, prefix, cp))
@@ -86,10 +93,11 @@ def stream_relay_prefixed(spark: SparkSession, base_dir: str, source_topic: str
     return spark.read.parquet(out)
 
 
-def stream_to_console(spark: SparkSession, base_dir: str, num_rows: int | None = None) -> DataFrame:
+def stream_to_console(spark: SparkSession, base_dir: str, num_rows: int | None = None,
+                      root: str | None = None) -> DataFrame:
     """Dayparts read as a stream and printed batch by batch, every row once;
     returns the rows shown."""
-    root = scratch_dir(spark, "console")
+    root = _root(spark, "console", root)
     shown, cp = os.path.join(root, "shown"), os.path.join(root, "checkpoint")
     rows = stream_table(spark, base_dir, "dayparts")
     query = (rows.writeStream.option("checkpointLocation", cp)
@@ -108,9 +116,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("value STRING, day STRING").text(path).select("day", "value")
 
 
-def stream_archive_files(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_archive_files(spark: SparkSession, base_dir: str,
+                         root: str | None = None) -> DataFrame:
     """Every message stored as a text line in a folder per UTC arrival day."""
-    out, cp = _paths(spark, "archive")
+    out, cp = _paths(spark, "archive", root)
     run_available(stream_to_files(archive_rows(_feed(spark, base_dir)), out, cp, fmt="text",
                                   partition_by=["day"]))
     return read_archive(spark, out)
@@ -119,18 +128,20 @@ def stream_archive_files(spark: SparkSession, base_dir: str) -> DataFrame:
 STAFF_COLUMNS = ["id", "name", "salary"]
 
 
-def stream_staff_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_staff_upsert(spark: SparkSession, base_dir: str,
+                        root: str | None = None) -> DataFrame:
     """Staff messages parsed and upserted by id; the latest record per id wins."""
-    out, cp = _paths(spark, "staff_table")
+    out, cp = _paths(spark, "staff_table", root)
     records = staff_records(_feed(spark, base_dir, "staff"))
     run_available(stream_upsert(records, "id", STAFF_ORDER, out, cp))
     return upsert_table(spark, out, "id", STAFF_ORDER, STAFF_COLUMNS)
 
 
-def stream_fan_out(spark: SparkSession, base_dir: str, console_rows: int = 20) -> DataFrame:
+def stream_fan_out(spark: SparkSession, base_dir: str, console_rows: int = 20,
+                   root: str | None = None) -> DataFrame:
     """Each batch goes to the console, the keyed staff table and the text archive,
     in that order, from one persisted read of the batch."""
-    root = scratch_dir(spark, "fan_out")
+    root = _root(spark, "fan_out", root)
     table, archive, cp = (os.path.join(root, p) for p in ("staff", "archive", "checkpoint"))
     console = console_writer(console_rows)  # the first rows of each batch
     staff = upsert_writer(table, "id", STAFF_ORDER)
@@ -153,36 +164,40 @@ def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _feed(spark, base_dir, "posts")
 
 
-def stream_batch_word_count(spark: SparkSession, base_dir: str, interval: str = "1 hour") -> DataFrame:
+def stream_batch_word_count(spark: SparkSession, base_dir: str, interval: str = "1 hour",
+                            root: str | None = None) -> DataFrame:
     """Post word counts per arrival-time interval; counts restart every interval."""
-    out, cp = _paths(spark, "interval_words")
+    out, cp = _paths(spark, "interval_words", root)
     counts = S.windowed_counts(_posts(spark, base_dir), "arrival_ts", interval, lateness="1 minute")
     run_available(to_changelog(counts, out, cp))
     return latest(spark, out, ["window_start", "word"]).select("window_start", "window_end", "word", "n")
 
 
-def stream_running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_running_word_count(spark: SparkSession, base_dir: str,
+                              root: str | None = None) -> DataFrame:
     """Post word counts since the stream started; state and offsets are checkpointed."""
-    out, cp = _paths(spark, "running_words")
+    out, cp = _paths(spark, "running_words", root)
     run_available(to_changelog(S.stream_running_count(_posts(spark, base_dir)), out, cp))
     return latest(spark, out, ["word"])
 
 
 def stream_sliding_count(spark: SparkSession, base_dir: str, length: str = "30 seconds",
-                         slide: str = "10 seconds", lateness: str = LATENESS) -> DataFrame:
+                         slide: str = "10 seconds", lateness: str = LATENESS,
+                         root: str | None = None) -> DataFrame:
     """Post word counts over sliding event-time windows; rows up to ``lateness``
     late still count, and older window state is dropped."""
-    out, cp = _paths(spark, "sliding_words")
+    out, cp = _paths(spark, "sliding_words", root)
     counts = S.windowed_counts(_posts(spark, base_dir), "event_ts", length, slide, lateness)
     run_available(to_changelog(counts, out, cp))
     return latest(spark, out, ["window_start", "word"]).select("window_start", "window_end", "word", "n")
 
 
 def stream_long_window_count(spark: SparkSession, base_dir: str, length_s: int = 600,
-                             slide_s: int = 2, lateness: str = LATENESS) -> DataFrame:
+                             slide_s: int = 2, lateness: str = LATENESS,
+                             root: str | None = None) -> DataFrame:
     """Post word counts over long windows with a short slide.  The stream keeps
     one count per slide-sized pane; windows are sums of their panes."""
-    out, cp = _paths(spark, "pane_words")
+    out, cp = _paths(spark, "pane_words", root)
     panes = S.windowed_counts(_posts(spark, base_dir), "event_ts", f"{slide_s} seconds",
                               lateness=lateness)
     run_available(to_changelog(panes, out, cp))
@@ -190,11 +205,11 @@ def stream_long_window_count(spark: SparkSession, base_dir: str, length_s: int =
 
 
 def stream_trending_tags(spark: SparkSession, base_dir: str, lengths_s: Sequence[int] = (60, 10),
-                         k: int = 10, lateness: str = LATENESS) -> DataFrame:
+                         k: int = 10, lateness: str = LATENESS, root: str | None = None) -> DataFrame:
     """Top ``k`` tags and the number of distinct tags per tumbling window, for each
     window length.  Counting is one streaming aggregation over all lengths;
     ranking runs on the counts of finished windows."""
-    out, cp = _paths(spark, "tags")
+    out, cp = _paths(spark, "tags", root)
     t = S.tokens(_posts(spark, base_dir), "event_ts").where(F.col("word").startswith("#"))
     lengths = F.array(*[F.lit(n) for n in lengths_s])
     per_length = t.select("ts", F.col("word").alias("tag"), F.explode(lengths).alias("length_s"))
@@ -210,13 +225,14 @@ SPLIT = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)
 
 
 def stream_add_baseline(spark: SparkSession, base_dir: str, split: dt.datetime = SPLIT,
-                        interval: str = "1 hour") -> DataFrame:
+                        interval: str = "1 hour",
+                        root: str | None = None) -> DataFrame:
     """Per-interval post word counts plus a fixed baseline, for words in both.
 
     The baseline (word counts of posts before ``split``) is a static table
     joined to each batch's updated interval counts.
     """
-    out, cp = _paths(spark, "baseline_words")
+    out, cp = _paths(spark, "baseline_words", root)
     static_posts = read_table(spark, base_dir, "feed_messages").where(
         (F.col("topic") == "posts") & (F.col("event_ts") < F.lit(split)))
     baseline = word_counts(static_posts).withColumnRenamed("n", "base_n")
@@ -234,9 +250,10 @@ def stream_add_baseline(spark: SparkSession, base_dir: str, split: dt.datetime =
     return latest(spark, out, ["window_start", "word"], "window_start TIMESTAMP, word STRING, n BIGINT")
 
 
-def stream_batch_stats(spark: SparkSession, base_dir: str, interval_s: int = 60) -> DataFrame:
+def stream_batch_stats(spark: SparkSession, base_dir: str, interval_s: int = 60,
+                       root: str | None = None) -> DataFrame:
     """Rows per arrival interval from the first to the last, empty ones included."""
-    out, cp = _paths(spark, "batch_stats")
+    out, cp = _paths(spark, "batch_stats", root)
     counts = S.interval_counts(_feed(spark, base_dir), "arrival_ts", f"{interval_s} seconds",
                                lateness="1 minute")
     run_available(to_changelog(counts, out, cp))

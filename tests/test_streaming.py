@@ -128,3 +128,15 @@ def test_batch_stats_fill_gaps(spark):
     out = S.fill_empty_intervals(S.interval_counts(df, "arrival_ts", "60 seconds"), 60)
     got = sorted((r.window_start.minute, r.n_rows, r.is_empty) for r in out.collect())
     assert got == [(0, 2, False), (1, 0, True), (2, 0, True), (3, 1, False)]
+
+
+def test_scheduled_runs_resume_from_their_folder(spark, sf_small, tmp_path):
+    from kestrel.plans import streams
+    root = str(tmp_path / "words")
+    first = bag(streams.stream_running_word_count(spark, sf_small, root=root))
+    second = bag(streams.stream_running_word_count(spark, sf_small, root=root))
+    batch = word_counts(read_table(spark, sf_small, "feed_messages").where(F.col("topic") == "posts"))
+    assert first == second == bag(batch, ["word", "n"])
+    archive = str(tmp_path / "archive")
+    once = bag(streams.stream_archive_files(spark, sf_small, root=archive))
+    assert bag(streams.stream_archive_files(spark, sf_small, root=archive)) == once
