@@ -52,18 +52,66 @@ def to_changelog(stream: DataFrame, path: str, checkpoint: str, mode: str = "upd
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, path: str) -> tuple[str | None, int]:
+    """The newest complete snapshot folder of a changelog and the last batch it covers."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(os.path.join(path, SNAPSHOTS))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None, -1
+    best, upto = None, -1
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto="):
+            n = int(name.split("=", 1)[1])
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            if done and n > upto:
+                best, upto = status.getPath().toString(), n
+    return best, upto
+
+
+def _log_since_snapshot(spark: SparkSession, path: str, schema: str | None):
+    snapshot, upto = _newest_snapshot(spark, path)
+    reader = spark.read.schema(f"{schema}, {BATCH} BIGINT") if schema else spark.read
+    log = reader.parquet(path).where(F.col(BATCH) > upto)
+    return log, snapshot, upto
+
+
 def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
     """The current table of a changelog: for each key, the row of its last batch.
 
     The pick is ``max(struct(batch_id, ...))`` per key, a partial aggregate, so a
-    hot key does not overload one task.
+    hot key does not overload one task.  Only batches after the newest snapshot
+    (see :func:`compact`) are read, so reads stay bounded on a long-running stream.
     """
-    log = spark.read.schema(f"{schema}, {BATCH} BIGINT").parquet(path) if schema else spark.read.parquet(path)
+    log, snapshot, upto = _log_since_snapshot(spark, path, schema)
+    if snapshot is not None:
+        log = log.unionByName(spark.read.parquet(snapshot).withColumn(BATCH, F.lit(upto).cast("bigint")))
     values = [c for c in log.columns if c not in keys and c != BATCH]
     best = log.groupBy(*keys).agg(F.max(F.struct(BATCH, *values)).alias("_b"))
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in values])
 
 
+def _max_batch(spark: SparkSession, path: str) -> int | None:
+    row = spark.read.parquet(path).agg(F.max(BATCH)).first()
+    return None if row is None else row[0]
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> int | None:
+    """Write the current table of a changelog as a snapshot covering every batch
+    so far; later reads start from it.  Nothing is deleted or overwritten.
+    Returns the last batch covered."""
+    upto = _max_batch(spark, path)
+    if upto is None or upto <= _newest_snapshot(spark, path)[1]:
+        return upto
+    table = latest(spark, path, keys, schema)
+    table.write.mode("errorifexists").parquet(os.path.join(path, SNAPSHOTS, f"upto={upto}"))
+    return upto
+
+
 def upsert_writer(path: str, key: str, order_by: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` upsert by ``key``: each batch keeps only its best record
     per key (greatest ``order_by``) and stores it under its batch id; the table
@@ -76,13 +124,39 @@ def upsert_writer(path: str, key: str, order_by: Sequence[str]) -> Callable[[Dat
     return write
 
 
-def upsert_table(spark: SparkSession, path: str, key: str, order_by: Sequence[str],
-                 columns: Sequence[str]) -> DataFrame:
-    """The keyed table behind :func:`upsert_writer`: the latest record per key."""
-    log = spark.read.parquet(path)
+def _best_per_key(log: DataFrame, key: str, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     rest = [c for c in columns if c != key and c not in order_by]
     best = log.groupBy(key).agg(F.max(F.struct(*order_by, *rest)).alias("_b"))
-    return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in columns if c != key])
+    return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in list(order_by) + rest])
+
+
+def upsert_table(spark: SparkSession, path: str, key: str, order_by: Sequence[str],
+                 columns: Sequence[str]) -> DataFrame:
+    """The keyed table behind :func:`upsert_writer`: the latest record per key,
+    read from the newest snapshot (see :func:`compact_upserts`) and the batches
+    after it."""
+    log, snapshot, _ = _log_since_snapshot(spark, path, None)
+    log = log.drop(BATCH)
+    if snapshot is not None:
+        log = log.unionByName(spark.read.parquet(snapshot))
+    return _best_per_key(log, key, order_by, columns).select(*columns)
+
+
+def compact_upserts(spark: SparkSession, path: str, key: str, order_by: Sequence[str],
+                    columns: Sequence[str]) -> int | None:
+    """Snapshot the keyed table with its ordering columns, so later reads and
+    upserts start from it.  Nothing is deleted or overwritten."""
+    upto = _max_batch(spark, path)
+    if upto is None or upto <= _newest_snapshot(spark, path)[1]:
+        return upto
+    log, snapshot, _ = _log_since_snapshot(spark, path, None)
+    log = log.drop(BATCH)
+    if snapshot is not None:
+        log = log.unionByName(spark.read.parquet(snapshot))
+    full = list(dict.fromkeys([key, *order_by, *columns]))
+    (_best_per_key(log, key, order_by, full).write.mode("errorifexists")
+     .parquet(os.path.join(path, SNAPSHOTS, f"upto={upto}")))
+    return upto
 
 
 def console_writer(num_rows: int | None = 20, shown: str | None = None) -> Callable[[DataFrame, int], None]:

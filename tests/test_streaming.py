@@ -140,3 +140,25 @@ def test_scheduled_runs_resume_from_their_folder(spark, sf_small, tmp_path):
     archive = str(tmp_path / "archive")
     once = bag(streams.stream_archive_files(spark, sf_small, root=archive))
     assert bag(streams.stream_archive_files(spark, sf_small, root=archive)) == once
+
+
+def test_snapshots_bound_reads_and_keep_results(spark, sf_small, drops, tmp_path):
+    from kestrel.streaming.sinks import compact, compact_upserts
+    posts = lambda s: S.running_counts(s.where(F.col("topic") == "posts"))
+    out = run_in_two_parts(spark, drops, tmp_path, posts, to_changelog)
+    before = bag(latest(spark, out, ["word"]))
+    upto = compact(spark, out, ["word"])
+    assert upto is not None and bag(latest(spark, out, ["word"])) == before
+    assert compact(spark, out, ["word"]) == upto
+
+    order = ["arrival_ts", "msg_offset", "name", "salary"]
+    table = str(tmp_path / "staff")
+    writer = upsert_writer(table, "id", order)
+    staff = staff_records(read_table(spark, sf_small, "feed_messages").where(F.col("topic") == "staff"))
+    writer(staff.where(F.col("msg_offset") % 3 == 0), 0)
+    compact_upserts(spark, table, "id", order, ["id", "name", "salary"])
+    writer(staff.where(F.col("msg_offset") % 3 != 0), 1)
+    got = bag(upsert_table(spark, table, "id", order, ["id", "name", "salary"]))
+    best = staff.groupBy("id").agg(F.max(F.struct(*order)).alias("b")).select(
+        "id", F.col("b.name").alias("name"), F.col("b.salary").alias("salary"))
+    assert got == bag(best)
