@@ -13,22 +13,41 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "kestrel",
-                  conf: dict | None = None) -> SparkSession:
+                  conf: dict | None = None, shuffle_partitions: int | None = None,
+                  large_state: bool = False) -> SparkSession:
     """Return a session with UTC time, adaptive execution and the UI off.
 
     On a cluster leave ``master`` unset so the launcher decides; tests pass
-    ``local[N]``.  ``conf`` overrides any default.
+    ``local[N]``.  ``shuffle_partitions`` sets the initial shuffle width:
+    size it for the largest shuffle (about 200 MB per partition) and adaptive
+    execution coalesces small ones.  Streams fix their state partitions to it
+    on first start.  ``large_state`` keeps streaming state in RocksDB on local
+    disk instead of executor memory, for windows over large key spaces; it is
+    slower for small state.  ``conf`` overrides any default.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = dict(DEFAULT_CONF)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if large_state:
+        settings.update(LARGE_STATE_CONF)
+    for key, value in {**settings, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -257,3 +257,10 @@ def test_stream_sources_build_without_connecting(spark):
         "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY, key BINARY")
     assert [tuple(r) for r in normalize_topic_records(raw).collect()] == [
         ("posts", 0, 7, dt.datetime(2026, 3, 1, 12, 0), "hi #tag")]
+
+
+def test_session_options_for_large_jobs():
+    from kestrel.session import DEFAULT_CONF, LARGE_STATE_CONF
+    assert DEFAULT_CONF["spark.sql.session.timeZone"] == "UTC"
+    assert DEFAULT_CONF["spark.ui.enabled"] == "false"
+    assert "RocksDB" in LARGE_STATE_CONF["spark.sql.streaming.stateStore.providerClass"]
