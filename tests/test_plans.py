@@ -92,7 +92,10 @@ def test_global_numbering_reuses_the_sort(spark, sf_small):
     df = products.products_sorted_by_price(spark, sf_small)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in final or "ShuffleQueryStage" in final
+    final = final.split("== Initial Plan ==")[0]
+    # the sorted rows are shuffled once; the row counts per partition read the same shuffle
+    assert final.count("ReusedExchange") == 1
+    assert final.count("+- Exchange rangepartitioning") == 1
 
 
 def test_cached_fact_serves_later_queries(spark, sf_small):
