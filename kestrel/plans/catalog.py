@@ -47,6 +47,7 @@ JOBS = {
     "pos_distinct_lines": datamart.pos_distinct_lines,
     "datamart_projection": datamart.datamart_projection,
     "pos_lines_by_store_hash": datamart.pos_lines_by_store_hash,
+    "store_sales_ranking": datamart.store_sales_ranking,
     # auctions and stock quotes
     "auction_bid_stats": markets.auction_bid_stats,
     "auction_max_bid": markets.auction_max_bid,
@@ -56,6 +57,8 @@ JOBS = {
     "heavy_trades_with_company": markets.heavy_trades_with_company,
     "jdbc_stock_append": markets.jdbc_stock_append,
     "per_partition_writer": markets.per_partition_writer,
+    "bidder_activity": markets.bidder_activity,
+    "stock_trading_range": markets.stock_trading_range,
     # message feed
     "word_count": feed.word_count,
     "word_count_without_stopwords": feed.word_count_without_stopwords,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.parsing import as_decimal, as_integer
 from kestrel.operators.broadcast import broadcast_if_small
 from kestrel.operators.layout import partition_by_hash
+from kestrel.operators.relational import rank_within
 from kestrel.plans.common import read_table, write_and_read_back
 from kestrel.sources.files import read_csv, read_tsv_multi
 from kestrel.sources.tables import SCHEMAS
@@ -263,3 +264,37 @@ def pos_lines_by_store_hash(spark: SparkSession, base_dir: str, n: int = 200) ->
     """Point-of-sale lines hash-partitioned so each store's lines sit together."""
     fact = read_table(spark, base_dir, "pos_sales").select("order_key", "line_seq", "store_code")
     return partition_by_hash(fact, "store_code", n)
+
+
+def store_sales_ranking(spark: SparkSession, base_dir: str, k: int | None = None) -> DataFrame:
+    """Stores ranked by net sales within their territory.
+
+    Counts first lines of sales (``TRX_Sale``, line 1) per territory and store
+    number (zero padding ignored; lines without a numeric store are left out):
+    distinct orders and net sales with missing amounts as 0.  The sums are
+    partial aggregates, so the store with a tenth of all lines is combined per
+    partition; only one row per store reaches the ranking.
+    """
+    fact = read_table(spark, base_dir, "pos_sales")
+    lines = fact.where((F.col("event_type") == "TRX_Sale") & (as_integer("line_seq", "int") == 1)).select(
+        "territory_code", as_integer("store_code").alias("store_no"), "order_key",
+        F.coalesce(as_decimal("net_amount"), F.lit(0).cast("decimal(18,2)")).alias("net"))
+    stores = (lines.where(F.col("store_no").isNotNull())
+              .groupBy("territory_code", "store_no")
+              .agg(F.count_distinct("order_key").alias("n_orders"),
+                   F.sum("net").cast("decimal(38,2)").alias("net_sales")))
+    order = [F.col("net_sales").desc(), F.col("store_no").asc()]
+    return rank_within(stores, "territory_code", order, k=k)
+
+
+STORE_SALES_RANKING_SQL = """
+SELECT territory_code, store_no, n_orders, net_sales,
+       CAST(row_number() OVER (PARTITION BY territory_code ORDER BY net_sales DESC, store_no) AS INTEGER) AS rank
+FROM (SELECT territory_code, TRY_CAST(store_code AS BIGINT) AS store_no,
+             COUNT(DISTINCT order_key) AS n_orders,
+             CAST(SUM(coalesce(TRY_CAST(net_amount AS DECIMAL(18,2)), 0)) AS DECIMAL(38,2)) AS net_sales
+      FROM pos_sales
+      WHERE event_type = 'TRX_Sale' AND TRY_CAST(line_seq AS INTEGER) = 1
+        AND TRY_CAST(store_code AS BIGINT) IS NOT NULL
+      GROUP BY 1, 2)
+"""
