@@ -25,7 +25,7 @@ from kestrel.streaming import operators as S
 from kestrel.streaming import sinks as K
 from kestrel.streaming.sinks import (changelog_writer, console_writer, latest, run_available,
                                      stream_relay, stream_to_files, stream_upsert, to_changelog,
-                                     to_files, upsert_table, upsert_writer)
+                                     to_files, upsert_table, upsert_writer, write_batch)
 from kestrel.streaming.sources import feed_as_topic_records, stream_files
 
 LATENESS = "7 hours"  # messages arrive up to 6 hours after their event time
@@ -150,8 +150,7 @@ def stream_fan_out(spark: SparkSession, base_dir: str, console_rows: int = 20,
         staff(staff_records(batch.where(F.col("topic") == "staff")), batch_id)
 
     def archive_sink(batch: DataFrame, batch_id: int) -> None:
-        (archive_rows(batch).write.mode("overwrite").partitionBy("day")
-         .text(os.path.join(archive, f"batch_id={batch_id}")))
+        write_batch(archive_rows(batch), os.path.join(archive, f"batch_id={batch_id}"), "text", ["day"])
 
     sinks = [console, staff_sink, archive_sink]
     run_available(K.stream_fan_out(_feed(spark, base_dir), sinks, cp))

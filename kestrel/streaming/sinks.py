@@ -1,9 +1,9 @@
 """Streaming sinks with exactly-once results.
 
 ``foreachBatch`` may run a batch again after a failure, so every writer here
-keys its output by batch id and replaces that batch's folder: a replay
-rewrites the same rows instead of adding copies.  Nothing is ever written over
-a folder that a reader of the current state depends on.
+keys its output by batch id: a replayed batch that was already committed is
+skipped, and only a failed attempt's own uncommitted folder is ever replaced.
+Nothing is written over a folder that a reader of the current state depends on.
 """
 
 from __future__ import annotations
@@ -37,10 +37,32 @@ def to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_batch(batch: DataFrame, folder: str, fmt: str = "parquet",
+                partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows to its own folder, exactly once.
+
+    A batch that was already committed (a replay after a restart) is skipped.
+    A folder left without its commit marker by a failed attempt of the same
+    batch is replaced; no other folder is touched.
+    """
+    if _committed(batch.sparkSession, folder):
+        return
+    writer = batch.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(folder)
+
+
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function storing each batch's rows under ``batch_id=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
+        write_batch(batch, os.path.join(path, f"{BATCH}={batch_id}"))
     return write
 
 
@@ -119,8 +141,7 @@ def upsert_writer(path: str, key: str, order_by: Sequence[str]) -> Callable[[Dat
     def write(batch: DataFrame, batch_id: int) -> None:
         best = batch.groupBy(key).agg(F.max(F.struct(*order_by, *[
             c for c in batch.columns if c != key and c not in order_by])).alias("_b"))
-        (best.select(key, "_b.*").write.mode("overwrite")
-         .parquet(os.path.join(path, f"{BATCH}={batch_id}")))
+        write_batch(best.select(key, "_b.*"), os.path.join(path, f"{BATCH}={batch_id}"))
     return write
 
 
@@ -177,7 +198,7 @@ def console_writer(num_rows: int | None = 20, shown: str | None = None) -> Calla
         else:
             batch.show(num_rows, truncate=False)
         if shown:
-            batch.write.mode("overwrite").parquet(os.path.join(shown, f"{BATCH}={batch_id}"))
+            write_batch(batch, os.path.join(shown, f"{BATCH}={batch_id}"))
     return write
 
 
