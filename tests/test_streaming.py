@@ -162,3 +162,15 @@ def test_snapshots_bound_reads_and_keep_results(spark, sf_small, drops, tmp_path
     best = staff.groupBy("id").agg(F.max(F.struct(*order)).alias("b")).select(
         "id", F.col("b.name").alias("name"), F.col("b.salary").alias("salary"))
     assert got == bag(best)
+
+
+def test_staff_upsert_stream_survives_restart(spark, sf_small, drops, tmp_path):
+    from kestrel.streaming.sinks import stream_upsert
+    order = ["arrival_ts", "msg_offset", "name", "salary"]
+    build = lambda s: staff_records(s.where(F.col("topic") == "staff"))
+    sink = lambda df, out, cp: stream_upsert(df, "id", order, out, cp)
+    out = run_in_two_parts(spark, drops, tmp_path, build, sink)
+    staff = staff_records(read_table(spark, sf_small, "feed_messages").where(F.col("topic") == "staff"))
+    best = staff.groupBy("id").agg(F.max(F.struct(*order)).alias("b")).select(
+        "id", F.col("b.name").alias("name"), F.col("b.salary").alias("salary"))
+    assert bag(upsert_table(spark, out, "id", order, ["id", "name", "salary"])) == bag(best)
