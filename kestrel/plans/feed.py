@@ -11,7 +11,6 @@ from kestrel.functions import dates as D
 from kestrel.functions.parsing import split_fields, strip_one_trailing, whole_number
 from kestrel.functions.text import characters, char_length, words, word_total
 from kestrel.operators import relational as R
-from kestrel.operators.broadcast import broadcast_if_small
 from kestrel.plans.common import read_table, scratch_dir, write_and_read_back
 from kestrel.session import ship_library
 from kestrel.sinks.files import tuple_lines, write_sequence_file

@@ -4,7 +4,6 @@ restart from the checkpoint, and replayed batches."""
 import os
 import shutil
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
