@@ -2,9 +2,11 @@
 
 Each job reads a table as a file stream (every data file is one unit of
 arrival), runs with an ``availableNow`` trigger so it drains what is there and
-stops, and returns its final result read back from the sink.  With a
-processing-time trigger the same code runs continuously; the checkpoint lets a
-stopped job resume without losing or repeating a batch.
+stops, and returns its final result read back from the sink.  Give ``root`` a
+stable folder to keep the sink and the checkpoint between runs: a scheduled run
+then processes only the files that arrived since the last one, and a stopped
+run resumes without losing or repeating a batch.  Without ``root`` every call
+starts afresh in a new folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
