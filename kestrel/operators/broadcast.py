@@ -16,11 +16,10 @@ DEFAULT_LIMIT_BYTES = 64 * 1024 * 1024
 def estimated_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate of the optimized plan, or None when unknown."""
     try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        size = int(stats.sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(str(size))
     except Exception:
         return None
-    return size
 
 
 def broadcast_if_small(df: DataFrame, limit_bytes: int = DEFAULT_LIMIT_BYTES) -> DataFrame:

@@ -37,18 +37,40 @@ def test_native_jobs_run_no_python(spark, sf_small, job):
     assert not any(node in text for node in PYTHON_NODES), text
 
 
-def test_company_list_is_broadcast(spark, sf_small):
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Only explicit, size-checked broadcasts remain."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_company_list_is_broadcast(spark, sf_small, no_automatic_broadcast):
     text = plan(markets.heavy_trades_with_company(spark, sf_small))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
-def test_datamart_dimensions_are_broadcast(spark, sf_small):
+def test_datamart_dimensions_are_broadcast(spark, sf_small, no_automatic_broadcast):
     offers, dayparts, calendar = datamart._dims(spark, sf_small)
     df = datamart.offer_datamart_of(read_table(spark, sf_small, "pos_sales"), offers, dayparts, calendar)
     text = plan(df)
     assert text.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in text
 
 
+def test_catalogue_is_broadcast_for_category_revenue(spark, sf_small, no_automatic_broadcast):
+    text = plan(retail.category_revenue(spark, sf_small))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_growing_tables_are_not_broadcast_by_hint(spark, sf_small, no_automatic_broadcast):
+    from kestrel.operators.broadcast import broadcast_if_small, estimated_bytes
+    items = read_table(spark, sf_small, "order_items")
+    assert estimated_bytes(items) > 0
+    assert "BroadcastHashJoin" not in plan(
+        read_table(spark, sf_small, "shop_orders").join(broadcast_if_small(items, limit_bytes=1000), "order_id"))
+
+
 def test_stop_list_is_broadcast(spark, sf_small):
     stop = spark.createDataFrame([("the",)], "word STRING")
     tokens = read_table(spark, sf_small, "feed_messages").select(F.explode(F.split("value", " ")).alias("word"))
