@@ -182,13 +182,29 @@ def stream_running_word_count(spark: SparkSession, base_dir: str,
     return latest(spark, out, ["word"])
 
 
-def stream_sliding_count(spark: SparkSession, base_dir: str, length: str = "30 seconds",
-                         slide: str = "10 seconds", lateness: str = LATENESS,
-                         root: str | None = None) -> DataFrame:
+def _pane_windows(spark: SparkSession, base_dir: str, length_s: int, slide_s: int, lateness: str,
+                  root: str | None, name: str) -> DataFrame:
+    out, cp = _paths(spark, name, root)
+    panes = S.windowed_counts(_posts(spark, base_dir), "event_ts", f"{slide_s} seconds",
+                              lateness=lateness)
+    run_available(to_changelog(panes, out, cp))
+    return S.combine_panes(latest(spark, out, ["window_start", "word"]), length_s, slide_s)
+
+
+def stream_sliding_count(spark: SparkSession, base_dir: str, length_s: int = 30, slide_s: int = 10,
+                         lateness: str = LATENESS, root: str | None = None) -> DataFrame:
     """Post word counts over sliding event-time windows; rows up to ``lateness``
-    late still count, and older window state is dropped."""
+    late still count, and older state is dropped.
+
+    When the length is a multiple of the slide, the stream keeps one count per
+    slide-sized pane (``length / slide`` times less state than one per window)
+    and windows are sums of their panes; otherwise windows are counted directly.
+    """
+    if length_s % slide_s == 0:
+        return _pane_windows(spark, base_dir, length_s, slide_s, lateness, root, "sliding_words")
     out, cp = _paths(spark, "sliding_words", root)
-    counts = S.windowed_counts(_posts(spark, base_dir), "event_ts", length, slide, lateness)
+    counts = S.windowed_counts(_posts(spark, base_dir), "event_ts", f"{length_s} seconds",
+                               f"{slide_s} seconds", lateness)
     run_available(to_changelog(counts, out, cp))
     return latest(spark, out, ["window_start", "word"]).select("window_start", "window_end", "word", "n")
 
@@ -198,11 +214,7 @@ def stream_long_window_count(spark: SparkSession, base_dir: str, length_s: int =
                              root: str | None = None) -> DataFrame:
     """Post word counts over long windows with a short slide.  The stream keeps
     one count per slide-sized pane; windows are sums of their panes."""
-    out, cp = _paths(spark, "pane_words", root)
-    panes = S.windowed_counts(_posts(spark, base_dir), "event_ts", f"{slide_s} seconds",
-                              lateness=lateness)
-    run_available(to_changelog(panes, out, cp))
-    return S.combine_panes(latest(spark, out, ["window_start", "word"]), length_s, slide_s)
+    return _pane_windows(spark, base_dir, length_s, slide_s, lateness, root, "pane_words")
 
 
 def stream_trending_tags(spark: SparkSession, base_dir: str, lengths_s: Sequence[int] = (60, 10),

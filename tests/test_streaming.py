@@ -173,3 +173,13 @@ def test_staff_upsert_stream_survives_restart(spark, sf_small, drops, tmp_path):
     best = staff.groupBy("id").agg(F.max(F.struct(*order)).alias("b")).select(
         "id", F.col("b.name").alias("name"), F.col("b.salary").alias("salary"))
     assert bag(upsert_table(spark, out, "id", order, ["id", "name", "salary"])) == bag(best)
+
+
+def test_sliding_counts_by_panes_and_directly_agree_with_batch(spark, sf_small):
+    from kestrel.plans import streams
+    static = read_table(spark, sf_small, "feed_messages").where(F.col("topic") == "posts")
+    cols = ["window_start", "window_end", "word", "n"]
+    for length, slide in ((3600, 1200), (2500, 1000)):
+        got = streams.stream_sliding_count(spark, sf_small, length, slide)
+        want = S.windowed_counts(static, "event_ts", f"{length} seconds", f"{slide} seconds")
+        assert bag(got, cols) == bag(want, cols)
