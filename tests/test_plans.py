@@ -128,3 +128,28 @@ def test_cached_fact_serves_later_queries(spark, sf_small):
     finally:
         datamart.release_fact(spark, sf_small)
     assert "InMemoryTableScan" not in plan(datamart.pos_enrich_dimensions(spark, sf_small))
+
+
+def test_daily_revenue_needs_no_distinct_expansion(spark, sf_small, no_automatic_broadcast):
+    df = retail.daily_revenue_of(read_table(spark, sf_small, "shop_orders"),
+                                 read_table(spark, sf_small, "order_items"))
+    text = plan(df)
+    assert "Expand" not in text
+    assert text.count("Exchange hashpartitioning") == 3  # items by order, orders by order, dates
+
+
+def test_datamart_moves_no_fact_rows(spark, sf_small, no_automatic_broadcast):
+    offers, dayparts, calendar = datamart._dims(spark, sf_small)
+    df = datamart.offer_datamart_of(read_table(spark, sf_small, "pos_sales"), offers, dayparts, calendar)
+    assert "Exchange hashpartitioning" not in plan(df)
+
+
+def test_per_key_picks_use_aggregates_not_windows(spark, sf_small):
+    from kestrel.operators.relational import merge_delta
+    staff = feed.staff_records(read_table(spark, sf_small, "feed_messages").where(F.col("topic") == "staff"))
+    merged = merge_delta(staff.where(F.col("msg_offset") < 100), staff.where(F.col("msg_offset") >= 100), "id",
+                         ["arrival_ts", "msg_offset", "name", "salary"])
+    for df in (merged, retail.top_customer_per_day(spark, sf_small), retail.largest_order(spark, sf_small)):
+        text = plan(df)
+        # max over a struct plans as a sort-based aggregate, still combined per partition first
+        assert "Window" not in text and "partial_max(struct(" in text
