@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import WORD, let, read_table, written
+from kestrel.llm.tables import KEY, WORD, let, read_table, with_key, written
 
 #: Longest walk until a permuted number is in range; more is as good as impossible
 #: (under n ** -16 for n numbers), and no walk over fewer than 1,000 numbers needs more.
@@ -34,8 +34,8 @@ ROWS_PER_BUCKET = 50_000
 @dataclass(frozen=True)
 class Mixture:
     """``rows``: each input row with ``row``, size, source_size and target.
-    ``pieces``: what the mix takes: row, shard, place (order in the shard), first_word,
-    n_words and, if asked for, the text of the piece."""
+    ``pieces``: what the mix takes: row, shard, place (order in the shard), pass, first_word
+    and n_words."""
 
     rows: DataFrame
     pieces: DataFrame
@@ -82,7 +82,7 @@ def permuted(number: Column, count: Column, *key: Column) -> Column:
 
 def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", weights: Sequence[float] = (5, 2, 1),
                 total_share: float = 1.5, most_repeats: float = 2, block_words: int = 256, shard_blocks: int = 1024,
-                keep: Sequence[str] = ("doc_id",), with_text: bool = False) -> Mixture:
+                keep: Sequence[str] = ("doc_id",)) -> Mixture:
     """Mix the rows of ``docs`` to ``total_share`` times all their words.
 
     Sources sorted by code point, null last, take ``weights`` in turn, over and over.
@@ -97,8 +97,7 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", wei
     sized = written(docs.select(
         F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"), key.alias("key"),
         F.regexp_count(body, F.lit(WORD)).cast("long").alias("size"),
-        same[0].alias("order_a"), same[1].alias("order_b"),
-        *([body.alias("body")] if with_text else [])), "mix-sizes")
+        same[0].alias("order_a"), same[1].alias("order_b")), "mix-sizes")
     buckets = max(1, sized.count() // ROWS_PER_BUCKET)
     sized = sized.withColumn("bucket", F.pmod("order_a", F.lit(buckets)))
 
@@ -124,14 +123,7 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", wei
                         (F.least(F.col("start") + words, begin + block_words) - first).alias("length"))
 
     blocks = F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("start") + words - 1) / block_words))
-    if with_text:
-        def worded(tokens: Column) -> Column:
-            return F.transform(F.transform(blocks, piece), lambda p: p.withField("text", F.array_join(
-                F.slice(tokens, (p["first_word"] + 1).cast("int"), p["length"].cast("int")), "")))
-
-        pieces = let(F.regexp_extract_all("body", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), worded)
-    else:
-        pieces = F.transform(blocks, piece)
+    pieces = F.transform(blocks, piece)
     pieces = streamed.select("row", "key", F.explode(pieces).alias("piece")).select("row", "key", "piece.*")
 
     # One slot for each block that a source gives, with as many of its words as are still owed.
@@ -158,7 +150,7 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", wei
         .select("row", "kept.*", "size", "source_size", "target"),
         pieces=slots.join(pieces, ["key", "block"]).where(taken > 0).select(
             "row", F.pmod(drawn, F.lit(shards)).alias("shard"), drawn.alias("place"), "pass", "first_word",
-            taken.alias("n_words"), *(["text"] if with_text else [])))
+            taken.alias("n_words")))
 
 
 def mixture_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,10 +164,13 @@ def mixture_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame, text: str = "text", block_words: int = 2048, **options) -> DataFrame:
     """The rows of ``docs`` as the mix holds them: one for each piece, with its words as
     the text.  A row that is taken twice comes twice; a piece ends where its block ends."""
-    columns = docs.columns
-    mixture = mix_sources(docs, text=text, block_words=block_words, with_text=True,
-                          keep=[c for c in columns if c != text], **options)
-    rows = mixture.rows.select("row", F.struct(*[F.col(c) for c in columns if c != text]).alias("kept"))
-    piece = mixture.pieces.select("row", F.col(text if text == "text" else "text").alias("piece_text"))
-    return piece.join(rows, "row").select(*[
-        F.col("piece_text").alias(c) if c == text else F.col(f"kept.`{c}`").alias(c) for c in columns])
+    keyed = with_key(docs)
+    mixture = mix_sources(keyed, text=text, block_words=block_words, keep=KEY, **options)
+    taken = mixture.pieces.join(mixture.rows.select("row", *KEY, "size"), "row") \
+        .select(*KEY, "first_word", "n_words", F.col("size").alias("_size"))
+    words = F.regexp_extract_all(F.col(f"`{text}`"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    piece = F.array_join(F.slice(words, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
+    # Equal rows have equal keys: one text serves the pieces of all of them.
+    return (taken.join(keyed.dropDuplicates(KEY), list(KEY))
+            .withColumn(text, F.when(F.col("n_words") == F.col("_size"), F.col(f"`{text}`")).otherwise(piece))
+            .select(docs.columns))

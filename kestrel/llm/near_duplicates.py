@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.tables import read_table, words_of, written
+from kestrel.llm.tables import KEY, read_table, with_key, words_of, written
 from kestrel.operators.broadcast import broadcast_if_small
 from kestrel.session import ship_library
 
@@ -194,9 +194,23 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", keep: Sequence[str
         .withColumn("root", F.coalesce("root", "text"))
     heads = written(grouped.groupBy("root").agg(
         F.min(F.struct(F.col("place").isNull().alias("missing"), "place", "row")).alias("head"),
-        F.count("*").alias("group_size")), "groups")
-    return grouped.join(heads, "root").select(
-        "kept.*", F.col("head.place").alias("group_id"), "group_size", (F.col("head.row") == F.col("row")).alias("is_first"))
+        F.count("*").alias("group_size")).where("group_size > 1"), "groups")
+    alone = F.col("head").isNull()
+    return grouped.join(broadcast_if_small(heads), "root", "left").select(
+        "kept.*", F.when(alone, F.col("place")).otherwise(F.col("head.place")).alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        (alone | (F.col("head.row") == F.col("row"))).alias("is_first"))
+
+
+def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` with one row of each group of near duplicates."""
+    keyed = with_key(docs)
+    marks = (find_near_duplicates(keyed, keep=KEY, **options).where("group_size > 1")
+             .groupBy(*KEY).agg(F.max("is_first").alias("_first"), F.count("*").alias("_copies")))
+    marked = keyed.join(broadcast_if_small(written(marks, "repeats")), list(KEY), "left")
+    several = F.col("_first") & (F.col("_copies") > 1)
+    kept = marked.where(F.col("_first").isNull() | (F.col("_first") & (F.col("_copies") == 1)))
+    return kept.unionByName(marked.where(several).dropDuplicates(KEY)).select(docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import let, read_table, written
+from kestrel.llm.tables import KEY, let, read_table, with_key, written
 from kestrel.operators.broadcast import broadcast_if_small
 
 #: kind: (pattern, group that holds the value, least length of the value).
@@ -158,13 +158,14 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "<secret>", **
 
     Overlapping credentials become one mask.  Rows without any stay as they are.
     """
-    body, found = F.col(text), F.col("found")
-    scanned = scan_secrets(docs.withColumn("found", F.lit(None)) if "found" not in docs.columns else docs,
-                           text=text, keep=[c for c in docs.columns if c != "found"], **options)
-    parts = F.transform(found, lambda x: F.when(x["start"] >= x["since"], F.concat(
+    keyed = with_key(docs)
+    found = written(scan_secrets(keyed, text=text, keep=KEY, **options).where(F.size("found") > 0)
+                    .withColumnRenamed("found", "_found").dropDuplicates(KEY), "secrets")
+    body, places = F.col(f"`{text}`"), F.col("_found")
+    parts = F.transform(places, lambda x: F.when(x["start"] >= x["since"], F.concat(
         F.substring(body, x["since"].cast("int") + 1, (x["start"] - x["since"]).cast("int")), F.lit(mask)))
         .otherwise(""))
-    end = F.array_max(F.transform(found, lambda x: x["end"])).cast("int")
-    rest = F.substring(body, end + 1, F.length(body))
-    return scanned.withColumn(text, F.when(F.size(found) > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(body)) \
-        .drop("found")
+    end = F.array_max(F.transform(places, lambda x: x["end"])).cast("int")
+    masked = F.concat(F.array_join(parts, ""), F.substring(body, end + 1, F.length(body)))
+    return (keyed.join(broadcast_if_small(found), list(KEY), "left")
+            .withColumn(text, F.when(places.isNotNull(), masked).otherwise(body)).select(docs.columns))

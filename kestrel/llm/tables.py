@@ -36,3 +36,17 @@ def words_of(text: Column) -> Column:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+#: Names of the columns that ``with_key`` adds.
+KEY = ("_key_a", "_key_b")
+
+
+def with_key(df: DataFrame) -> DataFrame:
+    """``df`` with a 128-bit hash of each row, to find the row again in another scan.
+
+    Only rows that are equal in every column have the same key.  The operators work on
+    keys and small columns, so long texts are not copied to intermediate tables.
+    """
+    filled = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\u0000")) for c in df.columns]
+    return df.withColumns({name: F.xxhash64(F.lit(i), *filled) for i, name in enumerate(KEY)})
