@@ -10,19 +10,20 @@ Coordinates are cut into bands; texts with an equal band are compared by their r
 element sets, and texts that are similar enough are linked.  Classes are the connected
 components of the links.
 
-No bucket is expanded into all its pairs.  Its members are compared with its smallest
-member first, which settles groups of near copies; then only members outside the class
-of that one are compared with the rest.  So every pair of different classes that shares
+No bucket is expanded into all its pairs.  Its members are compared with one of them
+first, the one that meets most others, which settles groups of near copies; then only
+members outside the class of that one are compared with the rest.  So every pair of different classes that shares
 a band has been compared, whatever the size of the bucket.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
@@ -33,6 +34,9 @@ from kestrel.session import ship_library
 RUN = 5
 BANDS, ROWS = 32, 6
 TEXTS = 400
+#: Texts with a similarity of 0.8 share 8 of 32 bands on average, and under 2 with a
+#: probability of 0.0007.
+SHARED_BANDS = 2
 
 
 def _mixed(x: np.ndarray, salt: int) -> np.ndarray:
@@ -124,17 +128,19 @@ def _sketches(definition: str, weighted: bool):
     return sketch
 
 
+def _are_similar(left: str, right: str, least: float) -> Column:
+    """Whether two element sets have a Jaccard similarity of ``least`` or more."""
+    # A set cannot be similar to a much larger one.
+    sizes = F.size(left), F.size(right)
+    common = F.size(F.array_intersect(left, right))
+    return (F.least(*sizes) >= least * F.greatest(*sizes)) & (common >= least * (sizes[0] + sizes[1] - common))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose element sets have a Jaccard similarity of ``least`` or more."""
+    """The pairs (a, b) of texts that are similar."""
     first = sets.select(F.col("text").alias("a"), F.col("elements").alias("left"))
     second = sets.select(F.col("text").alias("b"), F.col("elements").alias("right"))
-    # A set cannot be similar to a much larger one.
-    common = F.size(F.array_intersect("left", "right"))
-    both = F.size("left") + F.size("right")
-    return (pairs.join(first, "a").join(second, "b")
-            .where((F.least(F.size("left"), F.size("right")) >= least * F.greatest(F.size("left"), F.size("right")))
-                   & (common >= least * (both - common)))
-            .select("a", "b"))
+    return pairs.join(first, "a").join(second, "b").where(_are_similar("left", "right", least)).select("a", "b")
 
 
 def find_near_duplicates(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",),
@@ -165,11 +171,16 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", keep: Sequence[str
     texts = written(sketched.groupBy("text").agg(F.min("row").alias("row")), "texts")
     banded = sketched.select("text", F.explode("bands").alias("band"))
     shared = written(banded.groupBy("band").agg(F.min("text").alias("first"), F.max("text").alias("last"))
-                     .where("first <> last").select("band", "first"), "shared-bands")
-    buckets = written(banded.join(broadcast_if_small(shared), "band").distinct(), "buckets")
+                     .where("first <> last").select("band"), "shared-bands")
+    shares = written(banded.join(broadcast_if_small(shared), "band").distinct(), "band-texts")
+    # The text that shares most bands with others is the likeliest source of their copies.
+    sizes = shares.groupBy("band").agg(F.count("*").alias("size"))
+    central = written(shares.join(sizes, "band").groupBy("text").agg(F.sum("size").alias("met")), "met")
+    heads = shares.join(central, "text").groupBy("band").agg(F.max(F.struct("met", "text"))["text"].alias("first"))
+    buckets = written(shares.join(heads, "band"), "buckets")
     # Element sets of the texts in buckets, one row for each text.
     wanted = written(buckets.select("text").distinct().join(texts, "text").select("row"), "bucket-texts")
-    sets = written(sketched.select("row", "text", "elements").join(broadcast_if_small(wanted), "row").drop("row"), "sets")
+    sets = written(sketched.select("row", "text", "elements", "bands").join(broadcast_if_small(wanted), "row").drop("row"), "sets")
 
     links = written(_similar(buckets.where("text <> first").select(F.col("text").alias("a"), F.col("first").alias("b"))
                              .distinct(), sets, least), "similar")
@@ -181,11 +192,20 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", keep: Sequence[str
     members = written(buckets.join(rooted("text", "root"), "text", "left").join(rooted("first", "first_root"), "first", "left")
                       .select("band", "text", "first", F.coalesce("root", "text").alias("root"),
                               F.coalesce("first_root", "first").alias("first_root")), "members")
-    outside = members.where("root <> first_root").select("band", F.col("text").alias("a"), F.col("root").alias("root_a"))
-    rest = (outside.join(members.select("band", F.col("text").alias("b"), "root", "first"), "band")
-            .where("root_a <> root and b <> first")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    more = written(_similar(rest, sets, least), "similar")
+    # Texts that share a passage meet in a bucket too, and most are not similar.  They are
+    # compared inside the join, cheapest question first, so only real links leave it.
+    step = F.floor(F.log(F.size("elements")) / -math.log(least)).cast("int")
+    open_bands = written(members.where("root <> first_root").select("band").distinct(), "open-bands")
+    known = (members.join(broadcast_if_small(open_bands), "band")
+             .join(sets.withColumn("step", step), "text"))
+    outside = (known.where("root <> first_root").withColumn("step", F.explode(F.array(*[F.col("step") + i for i in (-1, 0, 1)])))
+               .select("band", "step", *[F.col(c).alias(f"{c}_a") for c in ("text", "root", "elements", "bands")]))
+    common = F.array_intersect("bands_a", "bands")
+    more = written(outside.join(known, ["band", "step"])
+                   .where((F.col("root_a") != F.col("root")) & (F.col("text") != F.col("first"))
+                          & (F.size(common) >= SHARED_BANDS) & (F.array_min(common) == F.col("band"))
+                          & _are_similar("elements_a", "elements", least))
+                   .select(F.greatest("text_a", "text").alias("a"), F.least("text_a", "text").alias("b")).distinct(), "similar")
     if not more.isEmpty():
         roots = written(components(links.unionByName(more)), "roots")
 
