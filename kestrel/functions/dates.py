@@ -28,11 +28,12 @@ def utc_wall(ts) -> Column:
     """The UTC wall-clock time of an instant, as a timestamp without time zone.
 
     Fields taken from it (``year``, ``hour``, ``to_date`` ...) are those of UTC
-    whatever the session's time zone; in a UTC session it is a plain cast.
+    whatever the session's time zone, also in an hour that its clocks repeat.
     Labels are assembled from such fields rather than with ``date_format``,
     which would read the wall clock back through the session's zone.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(ts).cast("timestamp")),
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def _pad(col: Column, width: int) -> Column:

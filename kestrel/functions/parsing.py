@@ -83,7 +83,9 @@ def json_object_with_keys(text, schema: str, allowed_keys=None) -> tuple[Column,
     t = _c(text)
     parsed = F.from_json(t, schema, {"mode": "PERMISSIVE"})
     keys = F.json_object_keys(t)
-    good = parsed.isNotNull() & parsed["_corrupt_record"].isNull() & keys.isNotNull()
+    # As the only element of a list, text with anything after its object is not valid.
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    good = parsed.isNotNull() & parsed["_corrupt_record"].isNull() & keys.isNotNull() & alone
     if allowed_keys is not None:
         extra = F.array_except(keys, F.array(*[F.lit(k) for k in allowed_keys]))
         good = good & (F.size(extra) == 0)

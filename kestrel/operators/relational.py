@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.broadcast import broadcast_if_small
+from kestrel.session import scratch_dir
 
 # ---------------------------------------------------------------- projection
 
@@ -245,12 +246,14 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "position
     The sort range-partitions the rows, so each partition holds one contiguous
     slice of the order.  Within a partition the generated id counts rows in
     order; a tiny per-partition row count, turned into running offsets,
-    places each slice.  Both branches read the same sort exchange, which Spark
-    reuses.  ``order_by`` must be a total order for positions to be stable.
+    places each slice.  The sorted rows are written once and both steps read them,
+    since a second sort may cut the slices elsewhere.  ``order_by`` must be a total
+    order for positions to be stable.
     """
-    sorted_df = (df.orderBy(*order_by)
-                 .withColumn("_part", F.spark_partition_id())
-                 .withColumn("_local", F.monotonically_increasing_id()))
+    path = scratch_dir(df.sparkSession, "sorted")
+    (df.orderBy(*order_by).withColumn("_part", F.spark_partition_id())
+     .withColumn("_local", F.monotonically_increasing_id()).write.parquet(path))
+    sorted_df = df.sparkSession.read.parquet(path)
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

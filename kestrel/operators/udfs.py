@@ -37,10 +37,12 @@ def aggregate_with(df: DataFrame, key: str, seq_op: Callable[[pd.DataFrame], pd.
     ship_library(df.sparkSession)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [seq_op(b) for b in batches]
-        parts = [p for p in parts if len(p)]
-        if parts:
-            yield comb_op(pd.concat(parts, ignore_index=True))
+        merged = None
+        for part in map(seq_op, batches):
+            if len(part):
+                merged = comb_op(part if merged is None else pd.concat([merged, part], ignore_index=True))
+        if merged is not None:
+            yield merged
 
     return (df.mapInPandas(partials, partial_schema)
             .groupBy(key).applyInPandas(comb_op, partial_schema))

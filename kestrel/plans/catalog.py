@@ -38,6 +38,8 @@ JOBS = {
     "products_in_price_range": products.products_in_price_range,
     "products_name_contains": products.products_name_contains,
     "products_name_like": products.products_name_like,
+    "products_csv_export": products.products_csv_export,
+    "products_by_file_query": products.products_by_file_query,
     # point-of-sale datamart
     "offer_datamart": datamart.offer_datamart,
     "offer_sales_by_weekday_daypart": datamart.offer_sales_by_weekday_daypart,

@@ -276,7 +276,8 @@ def store_sales_ranking(spark: SparkSession, base_dir: str, k: int | None = None
     partition; only one row per store reaches the ranking.
     """
     fact = read_table(spark, base_dir, "pos_sales")
-    lines = fact.where((F.col("event_type") == "TRX_Sale") & (as_integer("line_seq", "int") == 1)).select(
+    # Some lines are delivered twice; distinct comes after the filter, so only sales move.
+    lines = fact.where((F.col("event_type") == "TRX_Sale") & (as_integer("line_seq", "int") == 1)).distinct().select(
         "territory_code", as_integer("store_code").alias("store_no"), "order_key",
         F.coalesce(as_decimal("net_amount"), F.lit(0).cast("decimal(18,2)")).alias("net"))
     stores = (lines.where(F.col("store_no").isNotNull())
@@ -293,7 +294,7 @@ SELECT territory_code, store_no, n_orders, net_sales,
 FROM (SELECT territory_code, TRY_CAST(store_code AS BIGINT) AS store_no,
              COUNT(DISTINCT order_key) AS n_orders,
              CAST(SUM(coalesce(TRY_CAST(net_amount AS DECIMAL(18,2)), 0)) AS DECIMAL(38,2)) AS net_sales
-      FROM pos_sales
+      FROM (SELECT DISTINCT * FROM pos_sales)
       WHERE event_type = 'TRX_Sale' AND TRY_CAST(line_seq AS INTEGER) = 1
         AND TRY_CAST(store_code AS BIGINT) IS NOT NULL
       GROUP BY 1, 2)

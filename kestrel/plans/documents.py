@@ -27,8 +27,8 @@ def document_checks(text: Column, strict: bool = True) -> tuple[Column, Column]:
     parsed, good = json_object_with_keys(text, PERSON_SCHEMA, PERSON_KEYS if strict else None)
     if strict:
         address = F.get_json_object(text, "$.address")
-        extra = F.array_except(F.json_object_keys(address), F.array(*[F.lit(k) for k in ADDRESS_KEYS]))
-        good = good & F.coalesce(F.size(extra) == 0, F.lit(True))
+        keys = F.coalesce(F.json_object_keys(address), F.array().cast("array<string>"))
+        good = good & (F.size(F.array_except(keys, F.array(*[F.lit(k) for k in ADDRESS_KEYS]))) == 0)
     return parsed, good
 
 

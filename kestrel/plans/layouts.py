@@ -28,7 +28,9 @@ FROM shop_orders
 
 def partition_profile_of_rule(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and distinct customers in each partition of the customer-rule layout."""
-    return partition_profile(orders_by_customer_rule(spark, base_dir), "customer_id")
+    # The rule gives the partition's number, so no row has to move there to be counted.
+    orders = read_table(spark, base_dir, "shop_orders").select("customer_id", customer_rule().alias("partition"))
+    return partition_profile(orders, "customer_id")
 
 
 PARTITION_PROFILE_SQL = f"""

@@ -11,7 +11,10 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 
 from kestrel.operators import relational as R
 from kestrel.plans.common import read_table
-from kestrel.sources.files import CORRUPT, parse_delimited, read_text
+from kestrel.session import scratch_dir
+from kestrel.sinks.files import write_csv
+from kestrel.sources.files import CORRUPT, parse_delimited, read_text, sql_on_file
+from kestrel.sources.tables import table_path
 
 
 def _by_price(descending: bool):
@@ -157,3 +160,21 @@ def load_with_quarantine(spark: SparkSession, path: str, schema: StructType, qua
      .write.mode("errorifexists").text(quarantine))
     rows = parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     return DelimitedLoad(rows, int(observed.get["n"]), quarantine)
+
+
+def products_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the catalogue as CSV with a header and return the export, read back."""
+    path = scratch_dir(spark, "products_csv")
+    products = read_table(spark, base_dir, "products")
+    write_csv(products, path, header=True, escape='"')
+    return spark.read.schema(products.schema).options(
+        header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
+def products_by_file_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number, name and price of all products, by SQL on the table's file."""
+    return sql_on_file(spark, "parquet", table_path(base_dir, "products"), ["product_id", "name", "price"])
+
+
+PRODUCTS_CSV_EXPORT_SQL = "SELECT * FROM products"
+PRODUCTS_BY_FILE_QUERY_SQL = "SELECT product_id, name, price FROM products"

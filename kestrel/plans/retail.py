@@ -406,15 +406,19 @@ def orders_of_customer_from(spark: SparkSession, layout_path: str, customer_id:
 
 
 def orders_of_customer(spark: SparkSession, base_dir: str, customer_id: int = 7,
-                       buckets: int = 64, files_per_bucket: int = 4) -> DataFrame:
+                       buckets: int = 64, files_per_bucket: int = 4, layout: str | None = None) -> DataFrame:
     """Orders of one customer, read from orders laid out in customer buckets.
 
+    ``layout``: a folder with that layout from an earlier call; without it the orders
+    are laid out first, in a new folder.
+
     Size ``buckets * files_per_bucket`` so each written file is a comfortable
     size; a hot customer's bucket is still written by ``files_per_bucket`` tasks.
     """
-    path = scratch_dir(spark, "orders_by_customer")
-    write_bucketed(read_table(spark, base_dir, "shop_orders"), "customer_id", buckets, path,
-                   files_per_bucket)
+    path = layout or scratch_dir(spark, "orders_by_customer")
+    if not layout:
+        write_bucketed(read_table(spark, base_dir, "shop_orders"), "customer_id", buckets, path,
+                       files_per_bucket)
     return orders_of_customer_from(spark, path, customer_id, buckets)
 
 
@@ -431,7 +435,7 @@ def category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     nothing extra; the aggregate then combines per partition before its shuffle.
     """
     catalogue = read_table(spark, base_dir, "products").select("product_id", "category_id")
-    items = read_table(spark, base_dir, "order_items")
+    items = read_table(spark, base_dir, "order_items").distinct()  # some rows are delivered twice
     return (items.join(broadcast_if_small(catalogue), "product_id")
             .groupBy("category_id")
             .agg(F.sum("subtotal").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("n_items"),
@@ -442,7 +446,7 @@ def category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 CATEGORY_REVENUE_SQL = """
 SELECT p.category_id, CAST(SUM(i.subtotal) AS DECIMAL(38,2)) AS revenue, COUNT(*) AS n_items,
        CAST(SUM(i.quantity) AS BIGINT) AS units, COUNT(DISTINCT i.order_id) AS n_orders
-FROM order_items i JOIN products p ON i.product_id = p.product_id
+FROM (SELECT DISTINCT * FROM order_items) i JOIN products p ON i.product_id = p.product_id
 GROUP BY p.category_id
 """
 
@@ -454,7 +458,7 @@ def customer_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     sums are partial aggregates, so the hot customer is combined per partition.
     Orders without a customer are left out.
     """
-    per_order = (read_table(spark, base_dir, "order_items").groupBy("order_id")
+    per_order = (read_table(spark, base_dir, "order_items").distinct().groupBy("order_id")
                  .agg(F.sum("subtotal").alias("rev"), F.count(F.lit(1)).alias("n")))
     orders = (read_table(spark, base_dir, "shop_orders").where(F.col("customer_id").isNotNull())
               .select("order_id", "customer_id"))
@@ -469,7 +473,8 @@ CUSTOMER_REVENUE_SQL = """
 SELECT o.customer_id, COUNT(*) AS n_orders, COUNT(t.n) AS n_orders_with_items,
        CAST(coalesce(SUM(t.n), 0) AS BIGINT) AS n_items, CAST(SUM(t.rev) AS DECIMAL(38,2)) AS revenue
 FROM shop_orders o
-LEFT JOIN (SELECT order_id, SUM(subtotal) AS rev, COUNT(*) AS n FROM order_items GROUP BY order_id) t
+LEFT JOIN (SELECT order_id, SUM(subtotal) AS rev, COUNT(*) AS n
+           FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id) t
   ON t.order_id = o.order_id
 WHERE o.customer_id IS NOT NULL
 GROUP BY o.customer_id

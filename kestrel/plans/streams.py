@@ -12,10 +12,11 @@ starts afresh in a new folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import utc_day_text
@@ -25,12 +26,13 @@ from kestrel.plans.feed import staff_records, word_counts
 from kestrel.sources.tables import SCHEMAS, stream_table
 from kestrel.streaming import operators as S
 from kestrel.streaming import sinks as K
-from kestrel.streaming.sinks import (changelog_writer, console_writer, latest, run_available,
+from kestrel.streaming.sinks import (console_writer, latest, run_available,
                                      stream_relay, stream_to_files, stream_upsert, to_changelog,
                                      to_files, upsert_table, upsert_writer, write_batch)
 from kestrel.streaming.sources import feed_as_topic_records, stream_files
 
-LATENESS = "7 hours"  # messages arrive up to 6 hours after their event time
+LATENESS_S = 6 * 3600  # messages arrive up to 6 hours after their event time
+FILES_PER_BATCH = 1000
 STAFF_ORDER = ["arrival_ts", "msg_offset", "name", "salary"]
 
 
@@ -44,7 +46,7 @@ def _paths(spark: SparkSession, name: str, root: str | None = None) -> tuple[str
 
 
 def _feed(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
-    feed = stream_table(spark, base_dir, "feed_messages")
+    feed = stream_table(spark, base_dir, "feed_messages", FILES_PER_BATCH)
     return feed.where(F.col("topic") == topic) if topic else feed
 
 
@@ -139,13 +141,11 @@ def stream_staff_upsert(spark: SparkSession, base_dir: str,
     return upsert_table(spark, out, "id", STAFF_ORDER, STAFF_COLUMNS)
 
 
-def stream_fan_out(spark: SparkSession, base_dir: str, console_rows: int = 20,
-                   root: str | None = None) -> DataFrame:
+def stream_fan_out(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Each batch goes to the console, the keyed staff table and the text archive,
     in that order, from one persisted read of the batch."""
     root = _root(spark, "fan_out", root)
     table, archive, cp = (os.path.join(root, p) for p in ("staff", "archive", "checkpoint"))
-    console = console_writer(console_rows)  # the first rows of each batch
     staff = upsert_writer(table, "id", STAFF_ORDER)
 
     def staff_sink(batch: DataFrame, batch_id: int) -> None:
@@ -154,7 +154,7 @@ def stream_fan_out(spark: SparkSession, base_dir: str, console_rows: int = 20,
     def archive_sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(archive_rows(batch), os.path.join(archive, f"batch_id={batch_id}"), "text", ["day"])
 
-    sinks = [console, staff_sink, archive_sink]
+    sinks = [K.executor_console, staff_sink, archive_sink]
     run_available(K.stream_fan_out(_feed(spark, base_dir), sinks, cp))
     return upsert_table(spark, table, "id", STAFF_ORDER, STAFF_COLUMNS)
 
@@ -165,13 +165,18 @@ def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _feed(spark, base_dir, "posts")
 
 
+def _counted(stream: DataFrame, count, keys: Sequence[str], paths: tuple[str, str], name: str = "n") -> DataFrame:
+    """Count every micro-batch on its own and add the counts up."""
+    out, cp = paths
+    run_available(K.to_counts(stream, count, out, cp))
+    return K.added_up(stream.sparkSession, out, keys, name)
+
+
 def stream_batch_word_count(spark: SparkSession, base_dir: str, interval: str = "1 hour",
                             root: str | None = None) -> DataFrame:
     """Post word counts per arrival-time interval; counts restart every interval."""
-    out, cp = _paths(spark, "interval_words", root)
-    counts = S.windowed_counts(_posts(spark, base_dir), "arrival_ts", interval, lateness="1 minute")
-    run_available(to_changelog(counts, out, cp))
-    return latest(spark, out, ["window_start", "word"]).select("window_start", "window_end", "word", "n")
+    return _counted(_posts(spark, base_dir), lambda batch: S.windowed_counts(batch, "arrival_ts", interval),
+                    ["window_start", "window_end", "word"], _paths(spark, "interval_words", root))
 
 
 def stream_running_word_count(spark: SparkSession, base_dir: str,
@@ -182,56 +187,61 @@ def stream_running_word_count(spark: SparkSession, base_dir: str,
     return latest(spark, out, ["word"])
 
 
-def _pane_windows(spark: SparkSession, base_dir: str, length_s: int, slide_s: int, lateness: str,
+def _pane_windows(spark: SparkSession, base_dir: str, length_s: int, slide_s: int,
                   root: str | None, name: str) -> DataFrame:
-    out, cp = _paths(spark, name, root)
-    panes = S.windowed_counts(_posts(spark, base_dir), "event_ts", f"{slide_s} seconds",
-                              lateness=lateness)
-    run_available(to_changelog(panes, out, cp))
-    return S.combine_panes(latest(spark, out, ["window_start", "word"]), length_s, slide_s)
+    panes = _counted(_posts(spark, base_dir), lambda batch: S.windowed_counts(batch, "event_ts", f"{slide_s} seconds"),
+                     ["window_start", "word"], _paths(spark, name, root))
+    return S.combine_panes(panes, length_s, slide_s)
 
 
 def stream_sliding_count(spark: SparkSession, base_dir: str, length_s: int = 30, slide_s: int = 10,
-                         lateness: str = LATENESS, root: str | None = None) -> DataFrame:
-    """Post word counts over sliding event-time windows; rows up to ``lateness``
-    late still count, and older state is dropped.
+                         root: str | None = None) -> DataFrame:
+    """Post word counts over sliding event-time windows; rows count however late they are.
 
-    When the length is a multiple of the slide, the stream keeps one count per
-    slide-sized pane (``length / slide`` times less state than one per window)
-    and windows are sums of their panes; otherwise windows are counted directly.
+    When the length is a multiple of the slide, each batch is counted in slide-sized
+    panes and windows are sums of their panes; otherwise windows are counted directly.
     """
     if length_s % slide_s == 0:
-        return _pane_windows(spark, base_dir, length_s, slide_s, lateness, root, "sliding_words")
-    out, cp = _paths(spark, "sliding_words", root)
-    counts = S.windowed_counts(_posts(spark, base_dir), "event_ts", f"{length_s} seconds",
-                               f"{slide_s} seconds", lateness)
-    run_available(to_changelog(counts, out, cp))
-    return latest(spark, out, ["window_start", "word"]).select("window_start", "window_end", "word", "n")
+        return _pane_windows(spark, base_dir, length_s, slide_s, root, "sliding_words")
+    return _counted(_posts(spark, base_dir), lambda batch: S.windowed_counts(
+        batch, "event_ts", f"{length_s} seconds", f"{slide_s} seconds"),
+        ["window_start", "window_end", "word"], _paths(spark, "sliding_words", root))
 
 
 def stream_long_window_count(spark: SparkSession, base_dir: str, length_s: int = 600,
-                             slide_s: int = 2, lateness: str = LATENESS,
-                             root: str | None = None) -> DataFrame:
-    """Post word counts over long windows with a short slide.  The stream keeps
-    one count per slide-sized pane; windows are sums of their panes."""
-    return _pane_windows(spark, base_dir, length_s, slide_s, lateness, root, "pane_words")
+                             slide_s: int = 2, root: str | None = None) -> DataFrame:
+    """Post word counts over long windows with a short slide, as sums of slide-sized panes."""
+    return _pane_windows(spark, base_dir, length_s, slide_s, root, "pane_words")
 
 
 def stream_trending_tags(spark: SparkSession, base_dir: str, lengths_s: Sequence[int] = (60, 10),
-                         k: int = 10, lateness: str = LATENESS, root: str | None = None) -> DataFrame:
+                         k: int = 10, input_ended: bool = True, root: str | None = None) -> DataFrame:
     """Top ``k`` tags and the number of distinct tags per tumbling window, for each
-    window length.  Counting is one streaming aggregation over all lengths;
-    ranking runs on the counts of finished windows."""
-    out, cp = _paths(spark, "tags", root)
-    t = S.tokens(_posts(spark, base_dir), "event_ts").where(F.col("word").startswith("#"))
-    lengths = F.array(*[F.lit(n) for n in lengths_s])
-    per_length = t.select("ts", F.col("word").alias("tag"), F.explode(lengths).alias("length_s"))
-    start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / F.col("length_s")) * F.col("length_s"))
-    counts = (per_length.withWatermark("ts", lateness)
-              .groupBy("length_s", start.alias("window_start"), "tag")
-              .agg(F.count(F.lit(1)).alias("n")))
-    run_available(to_changelog(counts, out, cp))
-    return S.rank_tags(latest(spark, out, ["length_s", "window_start", "tag"]), k)
+    window length.
+
+    Tags are counted in panes that every length is a multiple of, and added up to
+    windows.  While more input may come (``input_ended=False``) only finished windows
+    are ranked: those that ended so long before the newest tag that no message can be
+    that late.
+    """
+    pane = math.gcd(*lengths_s)
+
+    def start(ts: str, length) -> Column:
+        return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / length) * length)
+
+    def count(batch: DataFrame) -> DataFrame:
+        tags = S.tokens(batch, "event_ts").where(F.col("word").startswith("#"))
+        return tags.groupBy(start("ts", F.lit(pane)).alias("pane"), F.col("word").alias("tag")).agg(F.count(F.lit(1)).alias("n"))
+
+    panes = _counted(_posts(spark, base_dir), count, ["pane", "tag"], _paths(spark, "tags", root))
+    length = F.col("length_s")
+    windows = (panes.withColumn("length_s", F.explode(F.array(*[F.lit(n) for n in lengths_s])))
+               .groupBy("length_s", start("pane", length).alias("window_start"), "tag")
+               .agg(F.sum("n").cast("bigint").alias("n")))
+    if not input_ended:
+        newest = panes.agg(F.max(F.unix_seconds("pane"))).first()[0] or 0
+        windows = windows.where(F.unix_seconds("window_start") + length <= newest - LATENESS_S)
+    return S.rank_tags(windows, k)
 
 
 SPLIT = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)
@@ -242,35 +252,25 @@ def stream_add_baseline(spark: SparkSession, base_dir: str, split: dt.datetime =
                         root: str | None = None) -> DataFrame:
     """Per-interval post word counts plus a fixed baseline, for words in both.
 
-    The baseline (word counts of posts before ``split``) is a static table
-    joined to each batch's updated interval counts.
+    The baseline (word counts of posts before ``split``) is a static table, joined
+    once to the summed interval counts.
     """
-    out, cp = _paths(spark, "baseline_words", root)
     static_posts = read_table(spark, base_dir, "feed_messages").where(
         (F.col("topic") == "posts") & (F.col("event_ts") < F.lit(split)))
     baseline = word_counts(static_posts).withColumnRenamed("n", "base_n")
     posts = _posts(spark, base_dir).where(F.col("event_ts") >= F.lit(split))
-    counts = S.windowed_counts(posts, "arrival_ts", interval, lateness="1 minute")
-    store = changelog_writer(out)
-
-    def add_baseline(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.join(broadcast_if_small(baseline), "word")
-        store(joined.select("window_start", "word", (F.col("n") + F.col("base_n")).alias("n")), batch_id)
-
-    query = (counts.writeStream.outputMode("update").option("checkpointLocation", cp)
-             .foreachBatch(add_baseline).trigger(availableNow=True).start())
-    run_available(query)
-    return latest(spark, out, ["window_start", "word"], "window_start TIMESTAMP, word STRING, n BIGINT")
+    counts = _counted(posts, lambda batch: S.windowed_counts(batch, "arrival_ts", interval),
+                      ["window_start", "word"], _paths(spark, "baseline_words", root))
+    return counts.join(broadcast_if_small(baseline), "word").select(
+        "window_start", "word", (F.col("n") + F.col("base_n")).alias("n"))
 
 
 def stream_batch_stats(spark: SparkSession, base_dir: str, interval_s: int = 60,
                        root: str | None = None) -> DataFrame:
     """Rows per arrival interval from the first to the last, empty ones included."""
-    out, cp = _paths(spark, "batch_stats", root)
-    counts = S.interval_counts(_feed(spark, base_dir), "arrival_ts", f"{interval_s} seconds",
-                               lateness="1 minute")
-    run_available(to_changelog(counts, out, cp))
-    return S.fill_empty_intervals(latest(spark, out, ["window_start"]), interval_s)
+    counts = _counted(_feed(spark, base_dir), lambda batch: S.interval_counts(batch, "arrival_ts", f"{interval_s} seconds"),
+                      ["window_start"], _paths(spark, "batch_stats", root), "n_rows")
+    return S.fill_empty_intervals(counts, interval_s)
 
 
 # ------------------------------------------------------------------ the same results in SQL

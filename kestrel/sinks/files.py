@@ -58,11 +58,18 @@ def write_snapshot(df: DataFrame, base: str, as_of: dt.datetime, fmt: str = "par
     """Write ``df`` into a folder stamped with ``as_of`` as exactly ``files`` files.
 
     Rows are spread round-robin over ``files`` tasks, so each file holds about
-    the same number of rows (a task left without rows writes no file).
+    the same number of rows.  Spark writes no file for a task without rows, so
+    files without rows are added until there are ``files``.
     """
     path = snapshot_path(base, as_of)
     out = df.repartition(files)  # a shuffle keeps the upstream stage parallel
     out.write.mode("errorifexists").format(fmt).options(**options).save(path)
+    jvm = df.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    written = sum(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(folder))
+    for _ in range(files - written):
+        df.limit(0).coalesce(1).write.mode("append").format(fmt).options(**options).save(path)
     return path
 
 

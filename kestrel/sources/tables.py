@@ -54,13 +54,18 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a file stream: every data file is one unit of arrival.
 
-    A file stream watches a folder, so the folder is the base and a glob keeps
-    only this table's files.
+    A file stream watches a folder: the table's own, or for a table in one file the
+    base folder with a glob for that file.  Works on any file system Spark knows;
+    an absent table raises ``FileNotFoundError``.
     """
     path = table_path(base_dir, name)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(location):
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if fs.getFileStatus(location).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(base_dir)

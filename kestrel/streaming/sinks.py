@@ -117,6 +117,24 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | No
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in values])
 
 
+def added_up(spark: SparkSession, path: str, keys: Sequence[str], count: str = "n") -> DataFrame:
+    """Totals of a changelog whose batches hold the counts of their own rows only.
+
+    Such a stream needs neither state nor a watermark: rows count however late they
+    arrive, and a replayed batch replaces nothing but itself.
+    """
+    return spark.read.parquet(path).groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
+
+
+def to_counts(stream: DataFrame, count: Callable[[DataFrame], DataFrame], path: str,
+              checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store ``count(batch)`` for every micro-batch; :func:`added_up` gives the totals."""
+    store = changelog_writer(path)
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, batch_id: store(count(batch), batch_id))
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 def _max_batch(spark: SparkSession, path: str) -> int | None:
     row = spark.read.parquet(path).agg(F.max(BATCH)).first()
     return None if row is None else row[0]
@@ -202,6 +220,15 @@ def console_writer(num_rows: int | None = 20, shown: str | None = None) -> Calla
     return write
 
 
+def executor_console(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a batch on the executor that holds it; none passes the driver."""
+    def show(rows) -> None:
+        for row in rows:
+            print(f"batch {batch_id}:", " | ".join("null" if v is None else str(v) for v in row))
+
+    batch.foreachPartition(show)
+
+
 def fan_out(*sinks: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """One ``foreachBatch`` function calling each sink in order on a batch that is
     persisted once, so the source is read once for all sinks."""
