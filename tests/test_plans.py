@@ -110,14 +110,12 @@ def test_jdbc_range_is_pushed_into_the_query(spark, sf_small, tmp_path):
     assert df.count() == 301
 
 
-def test_global_numbering_reuses_the_sort(spark, sf_small):
+def test_global_numbering_sorts_once(spark, sf_small):
     df = products.products_sorted_by_price(spark, sf_small)
     df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
-    final = final.split("== Initial Plan ==")[0]
-    # the sorted rows are shuffled once; the row counts per partition read the same shuffle
-    assert final.count("ReusedExchange") == 1
-    assert final.count("+- Exchange rangepartitioning") == 1
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # the sorted rows were written before; numbering reads them and sorts nothing again
+    assert "Exchange rangepartitioning" not in final
 
 
 def test_cached_fact_serves_later_queries(spark, sf_small):
