@@ -14,9 +14,9 @@ def components(links: DataFrame) -> DataFrame:
     Each turn links all neighbours of a node to the smallest of them, first those above
     the node, then those below, until nothing changes; that takes about as many turns
     as the logarithm of the longest chain.  Links stay as many as nodes, at most.
+    ``links`` is read several times, so give it as a written table.
     """
-    edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                    "links")
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.tables import KEY, WORD, let, read_table, with_key, written
+from kestrel.operators.broadcast import broadcast_if_small
 
 #: Longest walk until a permuted number is in range; more is as good as impossible
 #: (under n ** -16 for n numbers), and no walk over fewer than 1,000 numbers needs more.
 WALK = 32
 SLOTS_PER_ROW = 4096
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 5_000
 
 
 @dataclass(frozen=True)
@@ -146,7 +147,7 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", wei
     taken = F.least(F.col("length"), F.col("take") - F.col("from"))
     drawn = F.xxhash64("key", "pass", "slot")
     return Mixture(
-        rows=sized.join(F.broadcast(sources) if buckets == 1 else sources, "key")
+        rows=sized.join(broadcast_if_small(sources), "key")
         .select("row", "kept.*", "size", "source_size", "target"),
         pieces=slots.join(pieces, ["key", "block"]).where(taken > 0).select(
             "row", F.pmod(drawn, F.lit(shards)).alias("shard"), drawn.alias("place"), "pass", "first_word",

@@ -205,9 +205,13 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", keep: Sequence[str
                    .where((F.col("root_a") != F.col("root")) & (F.col("text") != F.col("first"))
                           & (F.size(common) >= SHARED_BANDS) & (F.array_min(common) == F.col("band"))
                           & _are_similar("elements_a", "elements", least))
-                   .select(F.greatest("text_a", "text").alias("a"), F.least("text_a", "text").alias("b")).distinct(), "similar")
+                   .select(F.greatest("root_a", "root").alias("a"), F.least("root_a", "root").alias("b")).distinct(), "similar")
     if not more.isEmpty():
-        roots = written(components(links.unionByName(more)), "roots")
+        # These links join whole classes, so only the classes' roots are grouped again.
+        joined = written(components(more), "joined-roots")
+        roots = written(roots.join(broadcast_if_small(joined.select(F.col("node").alias("root"), F.col("root").alias("low"))),
+                                   "root", "left")
+                        .select("node", F.coalesce("low", "root").alias("root")).unionByName(joined).distinct(), "roots")
 
     grouped = sketched.select("row", "kept", "place", "text").join(
         broadcast_if_small(roots.withColumnRenamed("node", "text")), "text", "left") \
