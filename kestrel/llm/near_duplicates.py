@@ -88,10 +88,11 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray
             ranks.append(distance[hit])
             darts.append(dart)
         cells, ranks, darts = map(np.concatenate, (cells, ranks, darts))
-        order = np.lexsort((ranks, cells))
-        cells, first = np.unique(cells[order], return_index=True)
-        result.reshape(-1)[cells] = darts[order][first]
-        full = np.bincount(cells // size, minlength=owners) == size
+        nearest = np.full(owners * size, np.inf)
+        np.minimum.at(nearest, cells, ranks)
+        first = ranks == nearest[cells]
+        result.reshape(-1)[cells[first]] = darts[first]
+        full = np.isfinite(nearest.reshape(owners, size)).all(axis=1)
         todo = todo[~full[todo]]
         reach[todo] *= 2
     return result
