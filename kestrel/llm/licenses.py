@@ -1,15 +1,15 @@
 """License scan: a positional index of rare licence words.
 
-The rarest words of a licence notice tell most about it.  For each text the scan
-takes the licence words it contains that fewest texts of the corpus contain, looks
-up where known notices have them, and counts how many agree on one position of the
-notice in the text.  A notice counts as found where enough of them agree and the
-text has every phrase that the notice must have.
+Words that are rare in prose tell most about a licence notice.  For each text the scan
+looks up where known notices have its licence words, and counts how many agree on one
+position of the notice in the text.  A notice counts as found where enough of them agree
+and the text has every phrase that the notice must have.  Only the words in place count,
+so neither a second notice nor licence words elsewhere in the text can hide a notice.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,20 +68,22 @@ def _all_true(conditions: list[Column]) -> Column:
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", keep=("doc_id",), notices=NOTICES,
-                  rarest: int = 6, least_agreement: float = 0.6) -> DataFrame:
+                  full_share: int = 6, least_agreement: float = 0.6) -> DataFrame:
     """Return ``keep`` of every row with its licences.
 
     n_words; families: array of (label, place) for each family phrase; notices: array
-    of (label, place, share), where ``share`` of the notice's rare words stand at the
-    right distance.  Only the ``rarest`` licence words of a text are looked up.  Null
-    texts are empty; repeated rows each get their result; other columns are ignored.
+    of (label, place, share), one for each place where the notice's rare words stand at
+    the right distance.  ``full_share`` of them, or all of a notice that has fewer, make
+    a share of 1.  Null texts are empty; repeated rows each get their result; other
+    columns are ignored.
     """
     vocabulary = _vocabulary(notices)
     phrases = sorted({p for _, _, needed in notices for p in needed})
     words = F.col("words")
     known = F.array(*[F.lit(w) for w in vocabulary])
     families = F.concat(*[F.transform(_places(words, phrase), _labelled(label)) for phrase, label in FAMILIES])
-    hits = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
+    hits = F.filter(F.transform(words, lambda w, i: F.struct(
+        w.alias("word"), i.alias("at"), F.get(words, i + 1).alias("next"))),
                     lambda x: x["word"].isin(vocabulary))
     present = let(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), lambda body: F.filter(
         F.array(*[F.lit(p) for p in phrases]), lambda p: body.contains(F.concat(F.lit(" "), p, F.lit(" ")))))
@@ -94,31 +96,28 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep=("doc_id",), notices
                 F.when(F.array_contains("words", "license"), families).alias("families"),
                 F.when(some, hits).alias("hits"), F.when(some, present).alias("phrases")), "license-words")
 
-    # In how many texts each word occurs: as many rows as the notices have words.
-    frequency = {r["word"]: r["texts"] for r in rows.select(F.explode(F.array_distinct("hits.word")).alias("word"))
-                 .groupBy("word").agg(F.count("*").alias("texts")).collect()}
-    corpus = rows.count()
-    idf = {w: math.log((1 + corpus) / (1 + frequency.get(w, 0))) for w in vocabulary}
-    ranked = F.array(*[F.lit(w) for w in sorted(vocabulary, key=lambda w: (-idf[w], w))])
     postings = docs.sparkSession.createDataFrame(
-        [(w, label, at, needed) for label, notice, needed in notices
-         for at, w in enumerate(notice.split()) if w in idf],
-        "word string, label string, notice_at int, needed array<string>")
-    looked_up = {label: min(rarest, len({w for w in notice.split() if w in idf})) for label, notice, _ in notices}
-    sizes = F.create_map(*[F.lit(x) for pair in looked_up.items() for x in pair])
-
-    found = (rows.where(F.size("hits") > 0)
-             .withColumn("rare", F.slice(F.array_intersect(ranked, F.col("hits.word")), 1, rarest))
-             .select("row", "rare", "phrases", F.explode("hits").alias("hit"))
-             .where(F.array_contains("rare", F.col("hit.word")))
-             .select("row", "phrases", F.col("hit.word").alias("word"), F.col("hit.at").alias("at"))
+        [(w, after, label, at, needed) for label, notice, needed in notices
+         for at, (w, after) in enumerate(pairwise([*notice.split(), None])) if w not in COMMON],
+        "word string, notice_next string, label string, notice_at int, needed array<string>")
+    enough = {label: min(full_share, len(set(notice.split()) - COMMON)) for label, notice, _ in notices}
+    sizes = F.create_map(*[F.lit(x) for pair in enough.items() for x in pair])
+
+    found = (rows.where((F.size("hits") > 0) & (F.size("phrases") > 0))
+             .select("row", "phrases", F.explode("hits").alias("hit"))
+             .select("row", "phrases", "hit.*")
              .join(F.broadcast(postings), "word")
              .where(F.size(F.array_except("needed", "phrases")) == 0)
              .groupBy("row", "label", (F.col("at") - F.col("notice_at")).cast("long").alias("place"))
-             .agg(F.count("*").alias("agree"))
+             .agg(F.count("*").alias("agree"), F.count_if(F.col("next") == F.col("notice_next")).alias("followed"))
              .withColumn("share", F.least(F.col("agree") / F.element_at(sizes, F.col("label")), F.lit(1.0)))
              .where(F.col("share") >= least_agreement)
-             .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("label", "place", "share"))).alias("notices")))
+             # Versions of a notice differ only in the word after a rare one: the version in place wins.
+             .groupBy("row", "place").agg(F.max("followed").alias("most"),
+                                          F.collect_list(F.struct("label", "place", "share", "followed")).alias("claims"))
+             .select("row", F.explode(F.filter("claims", lambda x: x["followed"] == F.col("most"))).alias("claim"))
+             .groupBy("row").agg(F.sort_array(F.collect_list(
+                 F.struct("claim.label", "claim.place", "claim.share"))).alias("notices")))
     return rows.select("row", "kept", "n_words", "families").join(found, "row", "left").select(
         "kept.*", "n_words",
         F.coalesce("families", F.array().cast("array<struct<label:string,place:bigint>>")).alias("families"),

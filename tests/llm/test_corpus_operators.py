@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -75,6 +76,17 @@ def test_licenses_need_their_phrases_in_place(spark, odd_docs):
     assert licenses.scan_licenses(odd_docs).count() == odd_docs.count()
 
 
+def test_no_notice_hides_another(spark):
+    notices = {label: notice for label, notice, _ in licenses.NOTICES}
+    pairs = list(combinations(notices, 2))
+    stray = "a person met the source of permitted conditions following binary modification forms " * 50
+    edited = "Redistribution and use in source and binary forms are free."
+    texts = [f"{notices[a]} some words between {notices[b]}" for a, b in pairs] + [stray + edited, stray]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: {x.label for x in r.notices} for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [*map(set, pairs), {"bsd"}, set()]
+
+
 def test_near_duplicates_group_copies_and_edits(odd_docs):
     groups = near_duplicates.find_near_duplicates(odd_docs).collect()
     by_id = {r.doc_id: r.group_id for r in groups}
