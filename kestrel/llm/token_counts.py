@@ -104,22 +104,30 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
             .where("documents <> 0 or tokens <> 0"))
 
 
-def token_count_report(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """Tokens by source and language, without repeated texts.
+def commit_copy_removal(counted: DataFrame, folder: str, batch: str) -> bool:
+    """Take repeated texts out of the totals in ``folder``, as after a clean-up of the corpus.
 
-    The first batch inserts every document.  The second deletes those whose text another
-    document with a smaller id has too, as a later clean-up of the corpus would.
+    ``counted``: doc_id, row (different in each row), the group columns, tokens and
+    content, a hash of the text.  Of equal texts the one with the smallest doc_id stays;
+    rows without content stay too.  False if the batch is there already.
     """
-    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    folder = scratch_dir(spark, "token-totals")
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "lang", "text")
-    counted = written(count_tokens(docs, ranks_path).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source", "lang",
-        F.lit(os.path.basename(ranks_path)).alias("tokenizer"), "tokens", F.sha2("text", 256).alias("content")), "tokens")
-    commit_changes(counted.withColumns({"change": F.lit("insert"), "old_tokens": F.lit(None).cast("long")}), folder, "load")
     copied = written(counted.where("content is not null").groupBy("content")
                      .agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("copies"))
                      .where("copies > 1"), "copied-texts")
     repeats = counted.join(copied, "content").where("row <> first.row")
-    commit_changes(repeats.withColumns({"change": F.lit("delete"), "old_tokens": F.col("tokens")}), folder, "copies")
+    return commit_changes(repeats.withColumns({"change": F.lit("delete"), "old_tokens": F.col("tokens")}), folder, batch)
+
+
+def token_count_report(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Documents and tokens of the whole documents table by source and language.
+
+    The first batch enters every document, as yet without tokens; the second revises each
+    to its count.  Copies of a text count like any other document.
+    """
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    folder = scratch_dir(spark, "token-totals")
+    docs = read_table(spark, base_dir, "documents").select(
+        "source", "lang", "text", F.lit(os.path.basename(ranks_path)).alias("tokenizer"), F.lit(0).cast("long").alias("old_tokens"))
+    commit_changes(docs.withColumns({"change": F.lit("insert"), "tokens": F.col("old_tokens")}), folder, "load")
+    commit_changes(count_tokens(docs, ranks_path).withColumn("change", F.lit("revise")), folder, "counts")
     return token_totals(spark, folder)

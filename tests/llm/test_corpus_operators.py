@@ -144,6 +144,26 @@ def test_token_totals_follow_changes_once(spark, tmp_path):
     assert [tuple(r) for r in token_counts.token_totals(spark, folder).collect()] == [("a", "en", "v1", 2, 12)]
 
 
+@needs_tokenizers
+def test_reported_tokens_cover_every_document(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    ranks = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
+    counted = token_counts.count_tokens(odd_docs, ranks).groupBy("source", "lang").agg(F.count("*"), F.sum("tokens"))
+    report = token_counts.token_count_report(spark, str(tmp_path), ranks).drop("tokenizer")
+    assert {tuple(r) for r in report.collect()} == {tuple(r) for r in counted.collect()}
+
+
+def test_copy_removal_keeps_one_of_each_text(spark, tmp_path):
+    rows = [(3, 0, "b", 5, "x"), (1, 1, "a", 5, "x"), (1, 2, "a", 5, "x"), (4, 3, "b", 2, "y"), (5, 4, "b", 0, None), (6, 5, "b", 0, None)]
+    counted = spark.createDataFrame([(*r, "en", "v1") for r in rows],
+                                    "doc_id long, row long, source string, tokens long, content string, lang string, tokenizer string")
+    folder = str(tmp_path / "totals")
+    token_counts.commit_changes(counted.selectExpr("*", "'insert' AS change", "0L AS old_tokens"), folder, "load")
+    assert token_counts.commit_copy_removal(counted, folder, "copies") and not token_counts.commit_copy_removal(counted, folder, "copies")
+    totals = token_counts.token_totals(spark, folder).select("source", "documents", "tokens").collect()
+    assert {tuple(r) for r in totals} == {("a", 1, 5), ("b", 3, 2)}
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(600, 8))
