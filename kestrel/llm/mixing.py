@@ -35,8 +35,8 @@ ROWS_PER_BUCKET = 5_000
 @dataclass(frozen=True)
 class Mixture:
     """``rows``: each input row with ``row``, size, source_size and target.
-    ``pieces``: what the mix takes: row, shard, place (order in the shard), pass, first_word
-    and n_words."""
+    ``pieces``: what the mix takes: row, shard, place (of the block in the
+    shard), offset (in the block), pass, first_word and n_words."""
 
     rows: DataFrame
     pieces: DataFrame
@@ -150,7 +150,7 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", wei
         rows=sized.join(broadcast_if_small(sources), "key")
         .select("row", "kept.*", "size", "source_size", "target"),
         pieces=slots.join(pieces, ["key", "block"]).where(taken > 0).select(
-            "row", F.pmod(drawn, F.lit(shards)).alias("shard"), drawn.alias("place"), "pass", "first_word",
+            "row", F.pmod(drawn, F.lit(shards)).alias("shard"), drawn.alias("place"), F.col("from").alias("offset"), "pass", "first_word",
             taken.alias("n_words")))
 
 
@@ -164,14 +164,20 @@ def mixture_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, text: str = "text", block_words: int = 2048, **options) -> DataFrame:
     """The rows of ``docs`` as the mix holds them: one for each piece, with its words as
-    the text.  A row that is taken twice comes twice; a piece ends where its block ends."""
+    the text.  A row that is taken twice comes twice; a piece ends where its block ends.
+
+    Rows are in order of shard, block and position in the block, over the partitions and
+    within each, and no block is split between partitions.
+    """
     keyed = with_key(docs)
     mixture = mix_sources(keyed, text=text, block_words=block_words, keep=KEY, **options)
     taken = mixture.pieces.join(mixture.rows.select("row", *KEY, "size"), "row") \
-        .select(*KEY, "first_word", "n_words", F.col("size").alias("_size"))
+        .select(*KEY, F.struct("shard", "place", "offset", "first_word", "n_words", "size").alias("_piece"))
     words = F.regexp_extract_all(F.col(f"`{text}`"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    piece = F.array_join(F.slice(words, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
+    piece = F.array_join(F.slice(words, (F.col("_piece.first_word") + 1).cast("int"), F.col("_piece.n_words").cast("int")), "")
     # Equal rows have equal keys: one text serves the pieces of all of them.
     return (taken.join(keyed.dropDuplicates(KEY), list(KEY))
-            .withColumn(text, F.when(F.col("n_words") == F.col("_size"), F.col(f"`{text}`")).otherwise(piece))
-            .select(docs.columns))
+            .withColumn(text, F.when(F.col("_piece.n_words") == F.col("_piece.size"), F.col(f"`{text}`")).otherwise(piece))
+            .repartitionByRange("_piece.shard", "_piece.place")
+            .sortWithinPartitions("_piece.shard", "_piece.place", "_piece.offset")
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))

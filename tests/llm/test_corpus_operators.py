@@ -59,6 +59,16 @@ def test_mix_meets_its_targets(odd_docs):
         assert abs(sum(r.taken for r in rows if r.target == target) - target) <= 1
 
 
+def test_mixed_rows_fill_one_block_after_the_other(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"{i}-{k}" for k in range(10)), "a") for i in range(80)],
+                                 "doc_id int, text string, source string")
+    mixed = mixing.mixed_documents(docs, block_words=16, shard_blocks=10, total_share=1)
+    for part in mixed.rdd.glom().collect():
+        ends = np.cumsum([len(r.text.split()) for r in part])
+        assert set(range(16, max(ends, default=0) + 1, 16)) <= set(ends) and (not part or ends[-1] % 16 == 0)
+    assert sorted(w for r in mixed.collect() for w in r.text.split()) == sorted(f"{i}-{k}" for i in range(80) for k in range(10))
+
+
 def test_permutation_is_one_to_one(spark):
     for n in (1, 2, 7, 1000):
         numbers = spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n).cast("long"), F.lit("key")))
