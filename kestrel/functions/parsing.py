@@ -83,8 +83,10 @@ def json_object_with_keys(text, schema: str, allowed_keys=None) -> tuple[Column,
     t = _c(text)
     parsed = F.from_json(t, schema, {"mode": "PERMISSIVE"})
     keys = F.json_object_keys(t)
-    # As the only element of a list, text with anything after its object is not valid.
-    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    # Parsing stops at the end of the object.  Text with anything after it is caught as the only
+    # element of a list or the only member of an object: it breaks or closes one of the two.
+    alone = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) \
+        & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))) == 1)
     good = parsed.isNotNull() & parsed["_corrupt_record"].isNull() & keys.isNotNull() & alone
     if allowed_keys is not None:
         extra = F.array_except(keys, F.array(*[F.lit(k) for k in allowed_keys]))

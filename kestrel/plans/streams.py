@@ -33,6 +33,7 @@ from kestrel.streaming.sources import feed_as_topic_records, stream_files
 
 LATENESS_S = 6 * 3600  # messages arrive up to 6 hours after their event time
 FILES_PER_BATCH = 1000
+BATCHES_PER_SNAPSHOT = 20
 STAFF_ORDER = ["arrival_ts", "msg_offset", "name", "salary"]
 
 
@@ -166,9 +167,14 @@ def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _counted(stream: DataFrame, count, keys: Sequence[str], paths: tuple[str, str], name: str = "n") -> DataFrame:
-    """Count every micro-batch on its own and add the counts up."""
+    """Count every micro-batch on its own and add the counts up.
+
+    Whenever enough batches have gathered, their totals are stored as a snapshot, so a
+    scheduled run adds up one snapshot and the batches since, not the whole history.
+    """
     out, cp = paths
     run_available(K.to_counts(stream, count, out, cp))
+    K.compact_counts(stream.sparkSession, out, keys, name, BATCHES_PER_SNAPSHOT)
     return K.added_up(stream.sparkSession, out, keys, name)
 
 

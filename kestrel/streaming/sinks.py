@@ -95,11 +95,35 @@ def _newest_snapshot(spark: SparkSession, path: str) -> tuple[str | None, int]:
     return best, upto
 
 
-def _log_since_snapshot(spark: SparkSession, path: str, schema: str | None):
+def _batches(spark: SparkSession, path: str, after: int) -> list[int]:
+    """Ids of the committed batches of a changelog after batch ``after``, in order.
+
+    Only the names of older batch folders are listed, never their files.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
+    ids = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH}="))
+    return [i for i in ids if i > after and _committed(spark, os.path.join(path, f"{BATCH}={i}"))]
+
+
+def _log_since_snapshot(spark: SparkSession, path: str, schema: str | None) -> tuple[DataFrame | None, str | None, int]:
+    """The batches after the newest snapshot (None if there are none), the snapshot and its last batch."""
     snapshot, upto = _newest_snapshot(spark, path)
+    folders = [os.path.join(path, f"{BATCH}={i}") for i in _batches(spark, path, upto)]
+    if not folders and snapshot is not None:
+        return None, snapshot, upto
     reader = spark.read.schema(f"{schema}, {BATCH} BIGINT") if schema else spark.read
-    log = reader.parquet(path).where(F.col(BATCH) > upto)
-    return log, snapshot, upto
+    return reader.option("basePath", path).parquet(*folders or [path]), snapshot, upto
+
+
+def _with_snapshot(spark: SparkSession, log: DataFrame | None, snapshot: str | None) -> DataFrame:
+    """The rows of a snapshot and those of the batches after it."""
+    parts = ([log] if log is not None else []) + ([spark.read.parquet(snapshot)] if snapshot is not None else [])
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
@@ -111,7 +135,8 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | No
     """
     log, snapshot, upto = _log_since_snapshot(spark, path, schema)
     if snapshot is not None:
-        log = log.unionByName(spark.read.parquet(snapshot).withColumn(BATCH, F.lit(upto).cast("bigint")))
+        table = spark.read.parquet(snapshot).withColumn(BATCH, F.lit(upto).cast("bigint"))
+        log = table if log is None else log.unionByName(table)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     best = log.groupBy(*keys).agg(F.max(F.struct(BATCH, *values)).alias("_b"))
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in values])
@@ -121,9 +146,27 @@ def added_up(spark: SparkSession, path: str, keys: Sequence[str], count: str = "
     """Totals of a changelog whose batches hold the counts of their own rows only.
 
     Such a stream needs neither state nor a watermark: rows count however late they
-    arrive, and a replayed batch replaces nothing but itself.
+    arrive, and a replayed batch replaces nothing but itself.  The totals of the newest
+    snapshot (see :func:`compact_counts`) stand for all batches that it covers.
     """
-    return spark.read.parquet(path).groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
+    log, snapshot, _ = _log_since_snapshot(spark, path, None)
+    counts = _with_snapshot(spark, log.drop(BATCH) if log is not None else None, snapshot)
+    return counts.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
+
+
+def compact_counts(spark: SparkSession, path: str, keys: Sequence[str], count: str = "n", least_batches: int = 1) -> int:
+    """Write the totals so far as a snapshot if ``least_batches`` came since the last one.
+
+    Later totals add up the snapshot and the batches after it, so a stream that runs for
+    years reads no more than that.  Only committed batches are covered, and nothing is
+    deleted or overwritten.  Returns the last batch that a snapshot covers, -1 for none.
+    """
+    _, upto = _newest_snapshot(spark, path)
+    new = _batches(spark, path, upto)
+    if len(new) < max(least_batches, 1):
+        return upto
+    added_up(spark, path, keys, count).write.mode("errorifexists").parquet(os.path.join(path, SNAPSHOTS, f"upto={new[-1]}"))
+    return new[-1]
 
 
 def to_counts(stream: DataFrame, count: Callable[[DataFrame], DataFrame], path: str,
@@ -135,18 +178,19 @@ def to_counts(stream: DataFrame, count: Callable[[DataFrame], DataFrame], path:
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _max_batch(spark: SparkSession, path: str) -> int | None:
-    row = spark.read.parquet(path).agg(F.max(BATCH)).first()
-    return None if row is None else row[0]
+def _last_covered(spark: SparkSession, path: str) -> int | None:
+    upto = _newest_snapshot(spark, path)[1]
+    return None if upto < 0 else upto
 
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> int | None:
     """Write the current table of a changelog as a snapshot covering every batch
     so far; later reads start from it.  Nothing is deleted or overwritten.
     Returns the last batch covered."""
-    upto = _max_batch(spark, path)
-    if upto is None or upto <= _newest_snapshot(spark, path)[1]:
-        return upto
+    new = _batches(spark, path, _newest_snapshot(spark, path)[1])
+    if not new:
+        return _last_covered(spark, path)
+    upto = new[-1]
     table = latest(spark, path, keys, schema)
     table.write.mode("errorifexists").parquet(os.path.join(path, SNAPSHOTS, f"upto={upto}"))
     return upto
@@ -175,9 +219,7 @@ def upsert_table(spark: SparkSession, path: str, key: str, order_by: Sequence[st
     read from the newest snapshot (see :func:`compact_upserts`) and the batches
     after it."""
     log, snapshot, _ = _log_since_snapshot(spark, path, None)
-    log = log.drop(BATCH)
-    if snapshot is not None:
-        log = log.unionByName(spark.read.parquet(snapshot))
+    log = _with_snapshot(spark, log.drop(BATCH) if log is not None else None, snapshot)
     return _best_per_key(log, key, order_by, columns).select(*columns)
 
 
@@ -185,13 +227,12 @@ def compact_upserts(spark: SparkSession, path: str, key: str, order_by: Sequence
                     columns: Sequence[str]) -> int | None:
     """Snapshot the keyed table with its ordering columns, so later reads and
     upserts start from it.  Nothing is deleted or overwritten."""
-    upto = _max_batch(spark, path)
-    if upto is None or upto <= _newest_snapshot(spark, path)[1]:
-        return upto
+    new = _batches(spark, path, _newest_snapshot(spark, path)[1])
+    if not new:
+        return _last_covered(spark, path)
+    upto = new[-1]
     log, snapshot, _ = _log_since_snapshot(spark, path, None)
-    log = log.drop(BATCH)
-    if snapshot is not None:
-        log = log.unionByName(spark.read.parquet(snapshot))
+    log = _with_snapshot(spark, log.drop(BATCH), snapshot)
     full = list(dict.fromkeys([key, *order_by, *columns]))
     (_best_per_key(log, key, order_by, full).write.mode("errorifexists")
      .parquet(os.path.join(path, SNAPSHOTS, f"upto={upto}")))

@@ -13,6 +13,7 @@ from kestrel.plans import streams
 from kestrel.plans.documents import document_checks
 from kestrel.sinks.files import write_snapshot
 from kestrel.sources.tables import read_table, stream_table
+from kestrel.streaming.sinks import added_up, compact_counts
 
 
 def _rows(df):
@@ -42,6 +43,24 @@ def test_resumed_stream_counts_late_files(spark, sf_small, tmp_path, job):
     assert _rows(job(spark, str(tmp_path), root=root)) == _rows(job(spark, str(tmp_path)))
 
 
+def test_snapshots_of_counts_stand_for_the_batches_before(spark, sf_small, tmp_path, monkeypatch):
+    feed = read_table(spark, sf_small, "feed_messages").where("topic = 'posts' and msg_offset % 10 < 3")
+    table, root = str(tmp_path / "feed_messages.parquet"), str(tmp_path / "root")
+    keys = ["window_start", "window_end", "word"]
+    for part in range(3):
+        feed.where(F.col("msg_offset") % 10 == part).coalesce(1).write.mode("append").parquet(table)
+        # The second run stores a snapshot, the third adds its own batch to that.
+        monkeypatch.setattr(streams, "BATCHES_PER_SNAPSHOT", 2 if part == 1 else 100)
+        counted = streams.stream_batch_word_count(spark, str(tmp_path), root=root)
+        assert _rows(counted) == _rows(streams.stream_batch_word_count(spark, str(tmp_path)))
+    read = {f.split("/out/")[1].rsplit("/", 1)[0] for f in counted.inputFiles()}
+    assert read == {"_snapshots/upto=1", "batch_id=2"}
+    out = str(tmp_path / "root" / "out")
+    assert compact_counts(spark, out, keys, least_batches=2) == 1
+    assert compact_counts(spark, out, keys) == 2 == compact_counts(spark, out, keys)
+    assert _rows(added_up(spark, out, keys)) == _rows(counted)
+
+
 def test_open_windows_are_not_ranked_while_input_may_come(spark, sf_small):
     every = streams.stream_trending_tags(spark, sf_small)
     finished = streams.stream_trending_tags(spark, sf_small, input_ended=False)
@@ -68,10 +87,11 @@ def test_documents_are_one_json_object(spark, ansi):
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
-        texts = ['{"first": "A"}', '{"first": "A"} junk', '{"first": "A"}{"first": "B"}', '{"address": {"city": "X", "odd": 1}}']
+        texts = ['{"first": "A"}', '{"first": "A"} junk', '{"first": "A"}{"first": "B"}', '{"address": {"city": "X", "odd": 1}}',
+                 '{"first": "A"}] junk', '{"first": "A"}} junk', '{"first": "A"}, "w": 1', '{"first": "A"}, {"first": "B"}', "", None]
         df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
         good = [r[0] for r in df.select(document_checks(F.col("t"))[1]).collect()]
-        assert good == [True, False, False, False]
+        assert good == [True] + [False] * 9
         assert df.where(json_object_with_keys("t", "first STRING, _corrupt_record STRING")[1]).count() == 2
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
