@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import json_object_with_keys
+from kestrel.session import scratch_dir
 from kestrel.sources.files import read_whole_files
 
 PERSON_KEYS = ("first", "last", "address")
@@ -61,16 +62,25 @@ def relative_paths(files: DataFrame, root: str) -> DataFrame:
 
 def parse_person_files(spark: SparkSession, root: str, quarantine: str,
                        strict: bool = True) -> ParsedDocuments:
-    """Read every file under ``root`` whole, parse it, quarantine and count the
-    bad ones (one pass, while writing them), and return the good rows."""
-    files = relative_paths(read_whole_files(spark, root, recursive=True), root)
+    """Read every file under ``root`` whole and parse it (see :func:`parse_person_contents`)."""
+    return parse_person_contents(relative_paths(read_whole_files(spark, root, recursive=True), root), quarantine, strict)
+
+
+def parse_person_contents(files: DataFrame, quarantine: str, strict: bool = True) -> ParsedDocuments:
+    """Parse ``(file_path, content)`` rows; quarantine and count the bad ones, return the good.
+
+    Each document is read and parsed once, into a table of the shared working folder that
+    keeps the text of bad documents only; good and bad rows are taken from there.
+    """
+    spark = files.sparkSession
+    observed, parsed = Observation("bad_documents"), scratch_dir(spark, "person_documents")
     docs = parse_documents(files, strict)
-    observed = Observation("bad_documents")
-    (docs.where(~F.col("good")).select("file_path", "content")
-     .observe(observed, F.count(F.lit(1)).alias("n"))
-     .write.mode("errorifexists").json(quarantine))
-    good = flatten_person(docs.where(F.col("good")))
-    return ParsedDocuments(good, int(observed.get["n"]), quarantine)
+    (docs.select("file_path", F.when(F.col("good"), F.col("doc")).alias("doc"), "good", F.when(~F.col("good"), F.col("content")).alias("content"))
+     .observe(observed, F.count_if(~F.col("good")).alias("n"))
+     .write.partitionBy("good").parquet(parsed))
+    table = spark.read.schema(f"file_path STRING, doc STRUCT<{PERSON_SCHEMA}>, content STRING, good BOOLEAN").parquet(parsed)
+    table.where(~F.col("good")).select("file_path", "content").write.mode("errorifexists").json(quarantine)
+    return ParsedDocuments(flatten_person(table.where(F.col("good"))), int(observed.get["n"] or 0), quarantine)
 
 
 def persons_in_city(documents: DataFrame, city: str = "Riverton") -> DataFrame:

@@ -167,8 +167,10 @@ def products_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_dir(spark, "products_csv")
     products = read_table(spark, base_dir, "products")
     write_csv(products, path, header=True, escape='"')
+    # Nulls are written as nothing and empty texts as "".  With a null value that no text
+    # has, the reader keeps them apart too.
     return spark.read.schema(products.schema).options(
-        header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+        header=True, escape='"', emptyValue="", nullValue="\u0000", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def products_by_file_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,6 +21,18 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).text(path)
 
 
+def write_named_files(df: DataFrame, root: str, path: str = "file_path", content: str = "content") -> None:
+    """Write each row's text to a file of its own, in a folder below ``root`` named for the row.
+
+    The executors write through Spark's text sink, so ``root`` may lie on any file system
+    that Spark knows, and a retried task leaves no second copy.  The folder name is the
+    row's ``path``, encoded; ``read_named_files`` gives it back.  Every file ends with a line
+    break.  Paths must differ, and rows that share one are lines of one file.
+    """
+    df.select(F.col(content).alias("content"), F.col(path).alias("file_path")) \
+        .write.partitionBy("file_path").text(root)
+
+
 def tuple_lines(df: DataFrame, columns: Iterable[str], name: str = "value") -> DataFrame:
     """Render rows as ``(a,b,...)`` text lines, the way a pair prints."""
     cols = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns]

@@ -34,6 +34,13 @@ def read_whole_files(spark: SparkSession, path: str | Sequence[str],
                     F.col("value").alias("content")))
 
 
+def read_named_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_path, content)`` rows of files written by :func:`kestrel.sinks.files.write_named_files`,
+    each read whole, under the names that they were written with."""
+    return (spark.read.schema("content STRING, file_path STRING").text(root, wholetext=True)
+            .select("file_path", F.regexp_replace("content", r"\n\z", "").alias("content")))
+
+
 def parse_delimited(lines: DataFrame, schema: StructType, sep: str = ",",
                     col: str = "value", strip_trailing: bool = True) -> DataFrame:
     """Split unquoted delimited lines into typed columns.

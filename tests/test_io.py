@@ -15,8 +15,9 @@ from kestrel.sinks.jdbc import write_jdbc
 from kestrel.sinks.topics import encode_records
 from kestrel.sources import files as S
 from kestrel.sources.cassandra import read_cassandra
-from kestrel.sources.jdbc import read_jdbc, read_jdbc_range
+from kestrel.sources.jdbc import read_jdbc, read_jdbc_range, read_jdbc_slices, slice_bounds
 from kestrel.plans.markets import DERBY, derby_url
+from kestrel.plans.products import products_csv_export
 
 PEOPLE = "id BIGINT, name STRING, city STRING"
 
@@ -149,6 +150,34 @@ def test_jdbc_append_and_range(spark, people, tmp_path):
         assert sorted(r.id for r in got.collect()) == [2, 3]
 
 
+def test_jdbc_table_is_read_in_slices(spark, tmp_path):
+    url = derby_url(str(tmp_path / "db"))
+    rows = spark.range(200).select(F.concat(F.lit("it's "), F.col("id") % 40).alias("name"), F.when(F.col("id") % 9 > 0, F.col("id")).alias("n"))
+    write_jdbc(rows, url, "SLICED", "append", DERBY, column_types="name VARCHAR(100)")
+    for column, filled in (("NAME", 4), ("n", 5)):  # nulls have a slice of their own
+        bounds = slice_bounds(rows, column, 4)
+        back = read_jdbc_slices(spark, url, "SLICED", column, bounds, DERBY)
+        sizes = back.groupBy(F.spark_partition_id()).count().collect()
+        assert len(bounds) == 3 and len(sizes) == filled and max(r["count"] for r in sizes) < 100
+        assert bag(back) == bag(rows)
+    assert read_jdbc_slices(spark, url, "SLICED", "n", [], DERBY).count() == 200
+
+
+def test_files_named_for_their_rows(spark, tmp_path):
+    rows = [("in/a b.json", '{"v": 1}'), ("in/é=%.json", "two\nlines\n"), ("c", "")]
+    root = f"file://{tmp_path}/named"
+    K.write_named_files(spark.createDataFrame(rows, "file_path string, content string").repartition(2), root)
+    assert S.read_whole_files(spark, root, recursive=True).count() == 3
+    assert sorted(map(tuple, S.read_named_files(spark, root).collect())) == sorted(rows)
+
+
+def test_csv_keeps_empty_texts_and_nulls_apart(spark, tmp_path):
+    odd = spark.createDataFrame([(1, 2, "", None, None, 'say "x", y'), (2, None, None, "", 1.5, " ")],
+                                "product_id long, category_id int, name string, description string, price double, image string")
+    odd.write.parquet(str(tmp_path / "products.parquet"))
+    assert bag(products_csv_export(spark, str(tmp_path))) == bag(odd)
+
+
 def test_cassandra_style_read_on_parquet(spark, people, tmp_path):
     people.write.parquet(str(tmp_path / "g"))
     out = read_cassandra(spark, "ks", "t", columns=["id", "name"], key_equals={"city": "Riverton"},
