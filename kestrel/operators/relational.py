@@ -290,19 +290,23 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return (df.select(*columns) if columns else df).distinct()
 
 
+def merge_flagged(records: DataFrame, is_delta: Column, key: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """Incremental load from one table: one row per key, a delta record beating any base record.
+
+    ``is_delta`` tells the delta records from the base records, so both come from one scan.
+    Among records of the same source the greatest ``order_by`` values win, then the greatest
+    remaining columns.  The pick is an aggregate of ``max(struct(...))`` so Spark combines
+    per partition before shuffling; a key with a third of all rows costs no more than any
+    other.
+    """
+    values = [*order_by, *[c for c in records.columns if c != key and c not in order_by]]
+    best = records.groupBy(key).agg(F.max(F.struct(is_delta.alias("_is_delta"), *values)).alias("_best"))
+    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in values],
+                       F.when(F.col("_best._is_delta"), "delta").otherwise("base").alias("source"))
+
+
 def merge_delta(base: DataFrame, delta: DataFrame, key: str,
                 order_by: Sequence[str] = ()) -> DataFrame:
-    """Incremental load: one row per key, a delta record beating any base record.
-
-    Among records of the same source the greatest ``order_by`` values win, then
-    the greatest remaining columns.  The pick is an aggregate of
-    ``max(struct(...))`` so Spark combines per partition before shuffling; a
-    key with a third of all rows costs no more than any other.
-    """
-    payload = [c for c in base.columns if c != key and c not in order_by]
-    tagged = union_all(base.withColumn("_is_delta", F.lit(0)),
-                       delta.withColumn("_is_delta", F.lit(1)))
-    rank = F.struct(F.col("_is_delta"), *[F.col(c) for c in order_by], *[F.col(c) for c in payload])
-    best = tagged.groupBy(key).agg(F.max(rank).alias("_best"))
-    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in list(order_by) + payload],
-                       F.when(F.col("_best._is_delta") == 1, "delta").otherwise("base").alias("source"))
+    """:func:`merge_flagged` for base and delta records that come as two tables."""
+    tagged = union_all(base.withColumn("_from_delta", F.lit(False)), delta.withColumn("_from_delta", F.lit(True)))
+    return merge_flagged(tagged, F.col("_from_delta"), key, order_by).drop("_from_delta")

@@ -25,6 +25,22 @@ def register_scalar(spark: SparkSession, name: str, fn: Callable[[pd.Series], pd
     return udf
 
 
+def merge_by_size(parts: Iterator[pd.DataFrame], merge: Callable[[pd.DataFrame], pd.DataFrame]) -> pd.DataFrame | None:
+    """Merge partial results, each only with others of a similar size.
+
+    A new part is merged once it has grown to half the size of the one before it, so a row
+    takes part in a number of merges that grows with the logarithm of the parts, and all
+    parts held at a time are at most twice the largest.  None if no part has rows.
+    """
+    held: list[pd.DataFrame] = []
+    for part in parts:
+        if len(part):
+            held.append(part)
+        while len(held) > 1 and len(held[-2]) < 2 * len(held[-1]):
+            held[-2:] = [merge(pd.concat(held[-2:], ignore_index=True))]
+    return merge(pd.concat(held, ignore_index=True)) if held else None
+
+
 def aggregate_with(df: DataFrame, key: str, seq_op: Callable[[pd.DataFrame], pd.DataFrame],
                    comb_op: Callable[[pd.DataFrame], pd.DataFrame], partial_schema: str) -> DataFrame:
     """A caller's two-phase aggregate.
@@ -37,10 +53,7 @@ def aggregate_with(df: DataFrame, key: str, seq_op: Callable[[pd.DataFrame], pd.
     ship_library(df.sparkSession)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged = None
-        for part in map(seq_op, batches):
-            if len(part):
-                merged = comb_op(part if merged is None else pd.concat([merged, part], ignore_index=True))
+        merged = merge_by_size(map(seq_op, batches), comb_op)
         if merged is not None:
             yield merged
 

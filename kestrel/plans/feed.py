@@ -189,9 +189,8 @@ def staff_merge_delta(spark: SparkSession, base_dir: str, cutoff: dt.datetime =
     latest delta record wins, else the latest base record.  The merge is
     written as a new version; the inputs are only read."""
     recs = staff_records(staff_rows(spark, base_dir))
-    before = F.col("arrival_ts") < F.lit(cutoff)
-    merged = R.merge_delta(recs.where(before), recs.where(~before), "id",
-                           order_by=["arrival_ts", "msg_offset", "name", "salary"])
+    merged = R.merge_flagged(recs, F.col("arrival_ts") >= F.lit(cutoff), "id",
+                             order_by=["arrival_ts", "msg_offset", "name", "salary"])
     return write_and_read_back(spark, merged.select("id", "name", "salary", "source"), "staff_version")
 
 

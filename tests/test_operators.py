@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from kestrel.functions import dates as D
@@ -10,6 +11,8 @@ from kestrel.functions.parsing import strip_one_trailing, whole_number
 from kestrel.functions.text import characters, words
 from kestrel.operators import relational as R
 from kestrel.operators.layout import customer_rule, partition_by_hash, partition_by_rule, partition_profile
+from kestrel.operators.udfs import merge_by_size
+from kestrel.plans import feed
 from kestrel.plans.datamart import fill_measures, store_matches
 from kestrel.plans.markets import company_industry
 from kestrel.sources.files import CORRUPT, parse_delimited
@@ -264,3 +267,25 @@ def test_session_options_for_large_jobs():
     assert DEFAULT_CONF["spark.sql.session.timeZone"] == "UTC"
     assert DEFAULT_CONF["spark.ui.enabled"] == "false"
     assert "RocksDB" in LARGE_STATE_CONF["spark.sql.streaming.stateStore.providerClass"]
+
+
+def test_partial_results_are_merged_with_others_of_their_size():
+    merged = []
+
+    def merge(parts):
+        merged.append(len(parts))
+        return parts.groupby("k", as_index=False).sum()
+
+    parts = [pd.DataFrame({"k": range(i * 10, i * 10 + 10), "n": 1}) for i in range(256)]
+    result = merge_by_size(iter([*parts, parts[0], parts[0].head(0)]), merge)
+    assert len(result) == 2560 and result["n"].sum() == 2570
+    # Each row is merged 8 times to join 256 parts, and once more at the end.
+    assert sum(merged) <= 2570 * 9
+    assert merge_by_size(iter([parts[0].head(0)]), merge) is None
+
+
+def test_incremental_load_scans_its_table_once(spark, sf_small, monkeypatch):
+    plans = []
+    monkeypatch.setattr(feed, "write_and_read_back", lambda spark, df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    feed.staff_merge_delta(spark, sf_small)
+    assert plans[0].count("FileScan") == 1
