@@ -149,7 +149,8 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", wei
     return Mixture(
         rows=sized.join(broadcast_if_small(sources), "key")
         .select("row", "kept.*", "size", "source_size", "target"),
-        pieces=slots.join(pieces, ["key", "block"]).where(taken > 0).select(
+        # There is a slot for every block of the mix, so neither side may be broadcast.
+        pieces=slots.hint("merge").join(pieces, ["key", "block"]).where(taken > 0).select(
             "row", F.pmod(drawn, F.lit(shards)).alias("shard"), drawn.alias("place"), F.col("from").alias("offset"), "pass", "first_word",
             taken.alias("n_words")))
 
@@ -171,13 +172,22 @@ def mixed_documents(docs: DataFrame, text: str = "text", block_words: int = 2048
     """
     keyed = with_key(docs)
     mixture = mix_sources(keyed, text=text, block_words=block_words, keep=KEY, **options)
-    taken = mixture.pieces.join(mixture.rows.select("row", *KEY, "size"), "row") \
-        .select(*KEY, F.struct("shard", "place", "offset", "first_word", "n_words", "size").alias("_piece"))
+    taken = mixture.pieces.groupBy("row").agg(
+        F.collect_list(F.struct("shard", "place", "offset", "first_word", "n_words")).alias("_pieces")) \
+        .join(mixture.rows.select("row", *KEY, "size"), "row").select(*KEY, "_pieces", F.col("size").alias("_size"))
     words = F.regexp_extract_all(F.col(f"`{text}`"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    piece = F.array_join(F.slice(words, (F.col("_piece.first_word") + 1).cast("int"), F.col("_piece.n_words").cast("int")), "")
-    # Equal rows have equal keys: one text serves the pieces of all of them.
+    whole = F.col(f"`{text}`")
+
+    def cut(piece: Column, w: Column) -> Column:
+        some = F.array_join(F.slice(w, (piece["first_word"] + 1).cast("int"), piece["n_words"].cast("int")), "")
+        return F.struct(piece["shard"].alias("shard"), piece["place"].alias("place"), piece["offset"].alias("offset"),
+                        F.when(piece["n_words"] == F.col("_size"), whole).otherwise(some).alias("text"))
+
+    # A text is split into words once, however many pieces it has.  Equal rows have equal
+    # keys: one text serves the pieces of all of them.
+    pieces = let(words, lambda w: F.transform("_pieces", lambda piece: cut(piece, w)))
     return (taken.join(keyed.dropDuplicates(KEY), list(KEY))
-            .withColumn(text, F.when(F.col("_piece.n_words") == F.col("_piece.size"), F.col(f"`{text}`")).otherwise(piece))
+            .withColumn("_piece", F.explode(pieces)).withColumn(text, F.col("_piece.text"))
             .repartitionByRange("_piece.shard", "_piece.place")
             .sortWithinPartitions("_piece.shard", "_piece.place", "_piece.offset")
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
