@@ -34,9 +34,6 @@ from kestrel.session import ship_library
 RUN = 5
 BANDS, ROWS = 32, 6
 TEXTS = 400
-#: Texts with a similarity of 0.8 share 8 of 32 bands on average, and under 2 with a
-#: probability of 0.0007.
-SHARED_BANDS = 2
 
 
 def _mixed(x: np.ndarray, salt: int) -> np.ndarray:
@@ -204,7 +201,7 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", keep: Sequence[str
     common = F.array_intersect("bands_a", "bands")
     more = written(outside.join(known, ["band", "step"])
                    .where((F.col("root_a") != F.col("root")) & (F.col("text") != F.col("first"))
-                          & (F.size(common) >= SHARED_BANDS) & (F.array_min(common) == F.col("band"))
+                          & (F.array_min(common) == F.col("band"))
                           & _are_similar("elements_a", "elements", least))
                    .select(F.greatest("root_a", "root").alias("a"), F.least("root_a", "root").alias("b")).distinct(), "similar")
     if not more.isEmpty():

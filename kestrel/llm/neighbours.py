@@ -5,6 +5,7 @@ leaves.  A query goes through the tree best-bin-first: a priority queue holds th
 branches seen so far, nearest centre first, and yields leaves in order of promise.  How
 many leaves a query visits is calibrated: for some queries the true neighbours are
 found by comparing with everything, and visits widen until enough of them are reached.
+A query whose leaves hold too few vectors for a whole answer visits more.
 
 Equal vectors are filed once, with the few smallest ids that any answer can hold, so
 a vector that fills a third of the table costs no more than another.
@@ -115,7 +116,7 @@ def _best(rows: DataFrame, key: str, count: int) -> DataFrame:
 
 
 def nearest_neighbours(table: DataFrame, queries: Column, row_id: str = "vec_id", vector: str = "embedding",
-                       count: int = 5, sample_rows: int = 20_000, calibration: int = 100,
+                       count: int = 5, sample_rows: int = 100_000, calibration: int = 100,
                        recall: float = 0.97) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``count`` nearest rows of each query by cosine.
 
@@ -187,10 +188,22 @@ def nearest_neighbours(table: DataFrame, queries: Column, row_id: str = "vec_id"
         ranks.append(order[r["key"]][r["leaf"]])
     visits = int(np.quantile(ranks, recall, method="higher")) if ranks else 1
 
+    # One number for each leaf, as many as the tree has.
+    sizes = {r["leaf"]: r["ids"] for r in filed.groupBy("leaf").agg(F.sum(F.size("ids")).alias("ids")).collect()}
+
+    def enough(leaves: Iterator[int]) -> list[int]:
+        """The calibrated number of leaves, and more until they hold ``count`` ids beside the query's own."""
+        taken, held = [], 0
+        for leaf in leaves:
+            taken.append(leaf)
+            held += sizes.get(leaf, 0)
+            if len(taken) >= visits and held > count:
+                break
+        return taken
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (x.slice(i, PACK) for x in batches for i in range(0, x.num_rows, PACK)):
-            leaves = [[leaf for leaf, _ in zip(shared.value.leaves(q), range(visits))]
-                      for q in _unit(_matrix(b.column("vector"), dimensions))]
+            leaves = [enough(shared.value.leaves(q)) for q in _unit(_matrix(b.column("vector"), dimensions))]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(leaves, pa.list_(pa.int64()))], names=[*b.schema.names, "leaves"])
 
     visiting = written(distinct_queries.mapInArrow(visit, "vector array<double>, key long, leaves array<long>")

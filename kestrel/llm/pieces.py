@@ -209,11 +209,10 @@ def _codec(definition: str) -> Codec:
     return Codec(definition)
 
 
-def verify_parity(data: bytes, texts: list[str]) -> None:
-    """Raise unless ``texts`` get the ids that the ``sentencepiece`` package gives them."""
+def verify_parity(data: bytes, texts: list[str], bounds: np.ndarray, ids: np.ndarray) -> None:
+    """Raise unless ``ids`` are those that the ``sentencepiece`` package gives to ``texts``."""
     from sentencepiece import SentencePieceProcessor
 
-    bounds, ids = _codec(definition_of(data)).encode(texts)
     ours = [ids[i:j].tolist() for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
     theirs = SentencePieceProcessor(model_proto=data).encode(texts)
     if wrong := [t[:80] for t, a, b in zip(texts, ours, theirs, strict=True) if a != b]:
@@ -221,22 +220,21 @@ def verify_parity(data: bytes, texts: list[str]) -> None:
 
 
 def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", keep=("doc_id",),
-                  verify_rows: int = 100, threads: int = 1) -> DataFrame:
+                  verify_rows: int = 20, threads: int | None = None) -> DataFrame:
     """Return ``keep`` of every row with ids (array of int), n_tokens and restored.
 
-    ``restored``: decoding the ids gives the text back.  The first ``verify_rows`` texts
-    are also encoded with the ``sentencepiece`` package, and the call fails if any
-    differs; 0 skips that.  ``threads`` is the library's own number of threads in each
-    task; set it to ``spark.task.cpus``.  Null and empty texts have no ids.  The file is
-    read on the driver only.
+    ``restored``: decoding the ids gives the text back.  Every task also encodes its first
+    ``verify_rows`` texts with the ``sentencepiece`` package and fails if any differs; 0
+    skips that.  Texts are encoded by ``threads`` threads in each task, by default as many
+    as Spark gives to a task (``spark.task.cpus``).  Null and empty texts have no ids.  The
+    file is read on the driver only.
     """
     spark = docs.sparkSession
     ship_library(spark)
     with open(model_path, "rb") as f:
         data = f.read()
-    if verify_rows:
-        verify_parity(data, [r[0] for r in docs.where(F.col(text).isNotNull()).select(text).limit(verify_rows).collect()])
-    definition = spark.sparkContext.broadcast(definition_of(data))
+    threads = threads or int(spark.sparkContext.getConf().get("spark.task.cpus", "1"))
+    definition = spark.sparkContext.broadcast((definition_of(data), data))
     rows = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text"))
     schema = StructType([*rows.drop("_text").schema, StructField("ids", ArrayType(IntegerType())),
                          StructField("n_tokens", LongType()), StructField("restored", BooleanType())])
@@ -244,10 +242,13 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", keep=("d
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
         os.environ["RAYON_NUM_THREADS"] = str(threads)
-        codec = _codec(definition.value)
+        codec, unverified = _codec(definition.value[0]), verify_rows
         for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             texts = batch.column(batch.num_columns - 1).to_pylist()
             bounds, ids = codec.encode(texts)
+            if some := texts[:unverified]:
+                verify_parity(definition.value[1], some, bounds[:len(some) + 1], ids)
+                unverified -= len(some)
             back = [a == b for a, b in zip(codec.decode(bounds, ids), texts, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())),

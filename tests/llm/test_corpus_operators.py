@@ -1,8 +1,11 @@
 """Each operator on small invented rows, against a plain computation or a round trip."""
 
+import gzip
 import hashlib
 import os
 import re
+import subprocess
+import sys
 from itertools import combinations
 
 import numpy as np
@@ -69,6 +72,15 @@ def test_mixed_rows_fill_one_block_after_the_other(spark):
     assert sorted(w for r in mixed.collect() for w in r.text.split()) == sorted(f"{i}-{k}" for i in range(80) for k in range(10))
 
 
+def test_long_texts_are_mixed_in_pieces_of_themselves(spark, odd_docs):
+    mixed = mixing.mixed_documents(odd_docs, block_words=100).collect()
+    mixture = mixing.mix_sources(odd_docs, block_words=100)
+    assert sum(len((r.text or "").split()) for r in mixed) == mixture.pieces.agg(F.sum("n_words")).first()[0]
+    texts = {r.text for r in odd_docs.collect() if r.text}
+    assert all(any(r.text.strip() in t for t in texts) for r in mixed)
+    assert mixing.mixed_documents(odd_docs.limit(0)).count() == 0
+
+
 def test_permutation_is_one_to_one(spark):
     for n in (1, 2, 7, 1000):
         numbers = spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n).cast("long"), F.lit("key")))
@@ -125,6 +137,35 @@ def test_archives_give_pages_back(spark, tmp_path):
     assert [back[i].refers_to for i in range(6)] == [None, 5, 5, None, None, None]
 
 
+def test_archives_are_read_by_workers_without_the_library(tmp_path):
+    # A session of its own, whose workers start elsewhere and know no path to the library.
+    root = os.path.dirname(os.path.dirname(warc.__file__)).rsplit("/", 1)[0]
+    script = f"""
+import sys
+sys.path.insert(0, {root!r})
+from kestrel import build_session
+from kestrel.llm import warc
+spark = build_session("local[2]")
+spark.range(50).selectExpr("id AS page_id", "'http://h/' || id AS url", "repeat('page ', 300) AS html").write.parquet("pages.parquet")
+print("revisits", warc.archive_report(spark, ".").where("record_type = 'revisit' and refers_to = 49").count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert "revisits 49" in done.stdout, done.stderr[-2000:]
+
+
+def test_archives_follow_the_format(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://h/", "x" * 2000) for i in range(3)], "page_id long, url string, html string")
+    warc.write_archives(warc.warc_records(pages), str(tmp_path / "w"), 1000)
+    [name] = [f for f in os.listdir(tmp_path / "w") if f.startswith("part-")]
+    records = [dict(x.split(": ", 1) for x in r.split("\r\n")[1:] if ": " in x)
+               for r in gzip.open(tmp_path / "w" / name, "rt", newline="").read().split("WARC/1.1")[1:]]
+    kept = [r["WARC-Record-ID"] for r in records if r["WARC-Type"] == "response"]
+    again = [r for r in records if r["WARC-Type"] == "revisit"]
+    assert len(kept) == 1 and len(again) == 2
+    assert all(r["WARC-Refers-To"] == kept[0] and r["WARC-Profile"].endswith("identical-payload-digest") for r in again)
+
+
 def test_rules_beat_links_and_distrust_follows_them_back(spark):
     pages = spark.createDataFrame([
         (1, "HTTP://Good.org/x?y", ""), (2, "http://bad.net/", ""), (3, "http://fan.io/", '<a href="http://bad.net/">x</a>'),
@@ -140,7 +181,26 @@ def test_piece_ids_restore_texts(odd_docs):
     rows = pieces.encode_pieces(odd_docs, model).collect()
     assert all(r.restored and r.n_tokens == len(r.ids) for r in rows) and len(rows) == odd_docs.count()
     with open(model, "rb") as f:
-        pieces.verify_parity(f.read(), ["", "  two  spaces ", "tab\tline\n\nend", "日本語 😀", "<s> literal"])
+        data = f.read()
+    texts = ["", "  two  spaces ", "tab\tline\n\nend", "日本語 😀", "<s> literal"]
+    bounds, ids = pieces._codec(pieces.definition_of(data)).encode(texts)
+    pieces.verify_parity(data, texts, bounds, ids)
+    with pytest.raises(ValueError, match="1 of 5 texts"):
+        pieces.verify_parity(data, texts, bounds, np.append(ids[:-1], ids[-1] + 1))
+
+
+@needs_tokenizers
+def test_every_task_checks_its_ids(spark, monkeypatch):
+    def differ(data, texts, bounds, ids):
+        if any("last" in t for t in texts):
+            raise ValueError("a text of a late partition differs")
+
+    monkeypatch.setattr(pieces, "verify_parity", differ)
+    docs = spark.range(40, numPartitions=8).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 35, "last").otherwise("text").alias("text"))
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    assert pieces.encode_pieces(docs, model, verify_rows=0, threads=2).count() == 40
+    with pytest.raises(Exception, match="late partition"):
+        pieces.encode_pieces(docs, model).collect()
 
 
 def test_token_totals_follow_changes_once(spark, tmp_path):
@@ -174,6 +234,17 @@ def test_copy_removal_keeps_one_of_each_text(spark, tmp_path):
     assert {tuple(r) for r in totals} == {("a", 1, 5), ("b", 3, 2)}
 
 
+def test_every_query_gets_a_whole_answer(spark):
+    # Most vectors lie in two tight clusters, so few leaves suffice for most queries; the rest lie alone.
+    rng = np.random.default_rng(2)
+    centres = np.eye(40)
+    rows = [(i, (centres[i % 2] + rng.normal(size=40) * 1e-3).tolist()) for i in range(1500)]
+    rows += [(1500 + i, centres[2 + i].tolist()) for i in range(38)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("id") % 3 == 0, recall=0.5).groupBy("query_id").count().collect()
+    assert len(found) == len([i for i, _ in rows if i % 3 == 0]) and {r["count"] for r in found} == {5}
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(600, 8))
