@@ -1,15 +1,19 @@
 """License scan: a positional index of rare licence words.
 
-Words that are rare in prose tell most about a licence notice.  For each text the scan
-looks up where known notices have its licence words, and counts how many agree on one
-position of the notice in the text.  A notice counts as found where enough of them agree
-and the text has every phrase that the notice must have.  Only the words in place count,
-so neither a second notice nor licence words elsewhere in the text can hide a notice.
+Words that are rare tell most about a licence notice.  The scan first counts in how many
+texts of the table each licence word stands, and indexes those words of each notice that
+have the highest inverse document frequency (IDF) among its own.  For each text it looks up
+where the notices have its indexed words, and counts how many agree on one position of the
+notice in the text.  A notice counts as found where enough of them agree and the text has
+every phrase that the notice must have.  Words are ranked within their notice and only
+those in place count, so neither a second notice nor licence words elsewhere in the text
+can hide a notice.
 """
 
 from __future__ import annotations
 
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +42,34 @@ NOTICES = (
     ("cc-by", "licensed under cc by 4 0", ("cc by 4",)),
     ("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
     ("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+     "granted provided that the above copyright notice and this permission notice appear in all copies",
+     ("permission to use copy modify", "with or without fee")),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+     "general public license as published by the free software foundation", ("gnu lesser general public license",)),
+    ("gpl-header", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+     "general public license as published by the free software foundation", ("terms of the gnu general public license",)),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
      ("mozilla public license",)),
 )
-#: Words too common in prose to tell a licence; they count in phrases only.
-COMMON = frozenset("a and any are as by for in is of or provided that the this to under use with without work "
-                   "0 1 2 3 4 v".split())
 
 
-def _vocabulary(notices) -> list[str]:
-    return sorted({w for _, notice, _ in notices for w in notice.split() if w not in COMMON})
+def document_frequency(words: DataFrame, vocabulary: list[str]) -> dict[str, int]:
+    """In how many rows of ``words`` (arrays in the column ``words``) each of ``vocabulary`` stands.
+
+    No more rows than ``vocabulary`` has words come to the driver.
+    """
+    present = F.array_intersect("words", F.array(*[F.lit(w) for w in vocabulary]))
+    return {r["word"]: r["n"] for r in words.select(F.explode(present).alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
+
+
+def telling_words(notice: str, frequency: dict[str, int], share: float = 0.6, least: int = 4) -> set[str]:
+    """The ``share`` of the notice's words with the highest IDF, ``least`` of them at least.
+
+    Words that no text has cannot be found and do not count; ties go by the alphabet.
+    """
+    known = sorted((w for w in set(notice.split()) if w in frequency), key=lambda w: (frequency[w], w))
+    return set(known[:max(least, ceil(share * len(known)))])
 
 
 def _places(words: Column, phrase: str) -> Column:
@@ -72,12 +94,16 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep=("doc_id",), notices
     """Return ``keep`` of every row with its licences.
 
     n_words; families: array of (label, place) for each family phrase; notices: array
-    of (label, place, share), one for each place where the notice's rare words stand at
+    of (label, place, share), one for each place where the notice's telling words stand at
     the right distance.  ``full_share`` of them, or all of a notice that has fewer, make
     a share of 1.  Null texts are empty; repeated rows each get their result; other
-    columns are ignored.
+    columns are ignored.  The texts are read twice, first for the frequency of words.
     """
-    vocabulary = _vocabulary(notices)
+    # Lower-casing beyond A-Z changes neither the number of words nor any word looked for.
+    split = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(TOKEN), F.lit(0)).alias("words")
+    frequency = document_frequency(docs.select(split), sorted({w for _, notice, _ in notices for w in notice.split()}))
+    telling = {label: telling_words(notice, frequency) for label, notice, _ in notices}
+    vocabulary = sorted(set().union(*telling.values())) or [""]
     phrases = sorted({p for _, _, needed in notices for p in needed})
     words = F.col("words")
     known = F.array(*[F.lit(w) for w in vocabulary])
@@ -89,18 +115,16 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep=("doc_id",), notices
         F.array(*[F.lit(p) for p in phrases]), lambda p: body.contains(F.concat(F.lit(" "), p, F.lit(" ")))))
     some = F.arrays_overlap(words, known)
     rows = written(
-        # Lower-casing beyond A-Z changes neither the number of words nor any word looked for.
-        docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"),
-                    F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(TOKEN), F.lit(0)).alias("words"))
+        docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"), split)
         .select("row", "kept", F.size("words").cast("long").alias("n_words"),
                 F.when(F.array_contains("words", "license"), families).alias("families"),
                 F.when(some, hits).alias("hits"), F.when(some, present).alias("phrases")), "license-words")
 
     postings = docs.sparkSession.createDataFrame(
         [(w, after, label, at, needed) for label, notice, needed in notices
-         for at, (w, after) in enumerate(pairwise([*notice.split(), None])) if w not in COMMON],
+         for at, (w, after) in enumerate(pairwise([*notice.split(), None])) if w in telling[label]],
         "word string, notice_next string, label string, notice_at int, needed array<string>")
-    enough = {label: min(full_share, len(set(notice.split()) - COMMON)) for label, notice, _ in notices}
+    enough = {label: max(min(full_share, len(own)), 1) for label, own in telling.items()}
     sizes = F.create_map(*[F.lit(x) for pair in enough.items() for x in pair])
 
     found = (rows.where((F.size("hits") > 0) & (F.size("phrases") > 0))

@@ -1,9 +1,12 @@
 """Quality rules for texts, run as a short-circuit cascade.
 
-Every rule is a condition under which a text is rejected.  The rules are timed on
-a bounded sample, and the cascade asks the rule first that rejects most texts per
-second of work, so costly rules only see what the cheap ones let through.  The
-order never changes a verdict: a text is kept when no rule rejects it.
+Every rule is a condition under which a text is rejected, with whatever it has to compute
+for that.  The rules are timed on a bounded sample, and the cascade asks the rule first
+that rejects most texts per second of work, so costly rules only see what the cheap ones
+let through.  The order never changes a verdict: a text is kept when no rule rejects it.
+
+The measures that every text gets are computed before the cascade; rules may use them at
+no cost, and only what they compute beyond them is saved.
 """
 
 from __future__ import annotations
@@ -100,15 +103,32 @@ def default_rules(text: str = "text") -> list[Rule]:
     ]
 
 
-def measure_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[Measured]:
-    """Time each rule on the rows of ``sample`` and count what it rejects."""
+def measure_rules(sample: DataFrame, rules: Sequence[Rule], least_seconds: float = 0.1,
+                  copies: Sequence[int] = (8, 64, 512)) -> list[Measured]:
+    """Time each rule on the rows of ``sample`` and count what it rejects.
+
+    A small sample takes Spark longer to start on than to work on.  So each rule runs over
+    several copies of it, and the time that the same copies take without a rule is taken
+    off; there are more copies until at least ``least_seconds`` are left.
+    """
     sample = sample.persist()
     rows = max(sample.count(), 1)
+
+    def run(condition: Column, times: int) -> tuple[float, int]:
+        began = time.perf_counter()
+        rejected = sample.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(times)))).agg(F.count_if(condition)).first()[0]
+        return time.perf_counter() - began, rejected
+
+    idle = {n: min(run(F.col("_copy") < 0, n)[0] for _ in range(2)) for n in copies[:1]}
     measured = []
     for rule in rules:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
-        measured.append(Measured(rule, time.perf_counter() - began, rejected / rows))
+        for n in copies:
+            if n not in idle:
+                idle[n] = run(F.col("_copy") < 0, n)[0]
+            seconds, rejected = run(rule.rejects, n)
+            if seconds - idle[n] >= least_seconds:
+                break
+        measured.append(Measured(rule, max(seconds - idle[n], 0.0) / n, rejected / n / rows))
     sample.unpersist()
     return measured
 
@@ -151,11 +171,14 @@ def judge_quality(docs: DataFrame, text: str = "text", rules: Sequence[Rule] | N
     Added columns: n_words, word_chars (characters in words), n_symbols, n_dup_lines,
     n_repeat_words, base_failed (under 50 words, or over half of them in repeated runs
     of three) and kept.  They replace columns of the same names.  A null text is an
-    empty one and so is rejected.  ``rules`` default to ``default_rules``.
+    empty one and so is rejected.  ``rules`` default to ``default_rules``; they are timed on
+    ``sample_rows`` texts, which pass through the driver.
     """
     rules = default_rules(text) if rules is None else rules
     measured = with_measures(docs, text)
-    cascade = order_rules(measure_rules(with_measures(docs.select(text).limit(sample_rows), text), rules))
+    # take() reads no more partitions than it needs.
+    some = docs.sparkSession.createDataFrame(docs.select(text).take(sample_rows), docs.select(text).schema)
+    cascade = order_rules(measure_rules(with_measures(some, text), rules))
     return measured.withColumn("kept", F.when(F.col("base_failed"), False)
                                .otherwise(first_rejection(cascade).isNull()))
 

@@ -53,6 +53,21 @@ def test_rules_run_in_order_of_rejections_per_second():
     assert quality.order_rules(measured) == [cheap, strict, idle]
 
 
+def test_a_slow_rule_only_sees_what_a_fast_one_lets_through(spark):
+    digest = F.col("text")
+    for _ in range(60):
+        digest = F.sha2(digest, 512)
+    slow, fast = quality.Rule("slow", digest.startswith("0")), quality.Rule("fast", F.col("n_words") > 60)
+    docs = spark.range(300).select("id", F.array_join(F.transform(F.sequence(F.lit(1), 55 + F.col("id") % 10), lambda i: i * F.col("id")), " ").alias("text"))
+    measured = quality.measure_rules(quality.with_measures(docs), [slow, fast])
+    assert measured[0].seconds > 3 * measured[1].seconds and abs(measured[1].rejected - 0.4) < 0.1
+    assert quality.order_rules(measured) == [fast, slow]
+    # The second rule fails on any text that the first rejects.
+    careful = quality.Rule("careful", F.when(F.col("n_words") > 60, F.raise_error(F.lit("seen")).cast("boolean")).otherwise(False))
+    names = {r[0] for r in quality.with_measures(docs).select(quality.first_rejection([fast, careful])).collect()}
+    assert names == {"fast", None}
+
+
 def test_mix_meets_its_targets(odd_docs):
     mixture = mixing.mix_sources(odd_docs, block_words=16)
     taken = mixture.pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
@@ -109,6 +124,13 @@ def test_no_notice_hides_another(spark):
     assert [found[i] for i in range(len(texts))] == [*map(set, pairs), {"bsd"}, set()]
 
 
+def test_words_are_ranked_by_how_few_texts_have_them(spark):
+    docs = spark.createDataFrame([(["the", "mit", "the"],), (["the", "license"],), (["the", "license"],), ([],)], "words array<string>")
+    frequency = licenses.document_frequency(docs, ["the", "mit", "license", "under"])
+    assert frequency == {"the": 3, "license": 2, "mit": 1}
+    assert licenses.telling_words("under the mit license", frequency, least=2) == {"mit", "license"}
+
+
 def test_near_duplicates_group_copies_and_edits(odd_docs):
     groups = near_duplicates.find_near_duplicates(odd_docs).collect()
     by_id = {r.doc_id: r.group_id for r in groups}
