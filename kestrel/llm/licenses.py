@@ -63,7 +63,7 @@ def document_frequency(words: DataFrame, vocabulary: list[str]) -> dict[str, int
     return {r["word"]: r["n"] for r in words.select(F.explode(present).alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
 
 
-def telling_words(notice: str, frequency: dict[str, int], share: float = 0.6, least: int = 4) -> set[str]:
+def telling_words(notice: str, frequency: dict[str, int], share: float = 0.75, least: int = 4) -> set[str]:
     """The ``share`` of the notice's words with the highest IDF, ``least`` of them at least.
 
     Words that no text has cannot be found and do not count; ties go by the alphabet.

@@ -116,12 +116,13 @@ def _best(rows: DataFrame, key: str, count: int) -> DataFrame:
 
 
 def nearest_neighbours(table: DataFrame, queries: Column, row_id: str = "vec_id", vector: str = "embedding",
-                       count: int = 5, sample_rows: int = 100_000, calibration: int = 100,
+                       count: int = 5, sample_rows: int = 20_000, leaf_rows: int = 1024, calibration: int = 100,
                        recall: float = 0.97) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``count`` nearest rows of each query by cosine.
 
     ``queries``: a condition on the column ``id`` that picks the query rows; all rows but
-    the query's own are candidates.  The tree is fitted on up to ``sample_rows`` vectors,
+    the query's own are candidates.  The tree is fitted on up to ``sample_rows`` vectors, with
+    leaves for about ``leaf_rows`` rows of the table, or for 64 of the sample if that is more;
     visits are calibrated on up to ``calibration`` queries; both samples come to the
     driver.  Vectors that are null or zero, or hold a null or a value that is not finite,
     take no part, nor do rows without an id.  A repeated row counts once.  All vectors
@@ -140,7 +141,7 @@ def nearest_neighbours(table: DataFrame, queries: Column, row_id: str = "vec_id"
     sampled = distinct.select("vector").sample(min(1.0, 1.2 * sample_rows / size), seed=7).limit(sample_rows).collect() \
         or distinct.select("vector").limit(sample_rows).collect()
     dimensions = len(sampled[0][0])
-    tree = fit_tree(_unit(np.array([r[0] for r in sampled])))
+    tree = fit_tree(_unit(np.array([r[0] for r in sampled])), min(max(64, leaf_rows * len(sampled) // size), leaf_rows))
     shared = spark.sparkContext.broadcast(tree)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

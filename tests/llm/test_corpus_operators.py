@@ -263,7 +263,7 @@ def test_every_query_gets_a_whole_answer(spark):
     rows = [(i, (centres[i % 2] + rng.normal(size=40) * 1e-3).tolist()) for i in range(1500)]
     rows += [(1500 + i, centres[2 + i].tolist()) for i in range(38)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = neighbours.nearest_neighbours(table, F.col("id") % 3 == 0, recall=0.5).groupBy("query_id").count().collect()
+    found = neighbours.nearest_neighbours(table, F.col("id") % 3 == 0, leaf_rows=16, recall=0.5).groupBy("query_id").count().collect()
     assert len(found) == len([i for i, _ in rows if i % 3 == 0]) and {r["count"] for r in found} == {5}
 
 
@@ -273,7 +273,7 @@ def test_neighbours_reach_the_recall(spark):
     vectors[100:300] = vectors[100]
     odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (None, [1.0] * 8)]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd, "vec_id long, embedding array<double>")
-    rows = neighbours.nearest_neighbours(table, F.col("id") % 50 == 0).collect()
+    rows = neighbours.nearest_neighbours(table, F.col("id") % 50 == 0, leaf_rows=64).collect()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     hits = 0
     for q in range(0, 600, 50):
