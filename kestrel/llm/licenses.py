@@ -34,9 +34,9 @@ NOTICES = (
      ("permission is hereby granted free of charge",)),
     ("apache-2.0", "licensed under the apache license version 2 0", ("apache license", "version 2")),
     ("gpl-3.0", "this work is licensed under the gnu general public license version 3",
-     ("gnu general public license", "version 3")),
+     ("gnu general public license version 3",)),
     ("gpl-2.0", "this work is licensed under the gnu general public license version 2",
-     ("gnu general public license", "version 2")),
+     ("gnu general public license version 2",)),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
      "provided that the following conditions are met", ("redistribution and use in source and binary forms",)),
     ("cc-by", "licensed under cc by 4 0", ("cc by 4",)),

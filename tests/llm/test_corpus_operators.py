@@ -128,7 +128,7 @@ def test_words_are_ranked_by_how_few_texts_have_them(spark):
     docs = spark.createDataFrame([(["the", "mit", "the"],), (["the", "license"],), (["the", "license"],), ([],)], "words array<string>")
     frequency = licenses.document_frequency(docs, ["the", "mit", "license", "under"])
     assert frequency == {"the": 3, "license": 2, "mit": 1}
-    assert licenses.telling_words("under the mit license", frequency, least=2) == {"mit", "license"}
+    assert licenses.telling_words("under the mit license", frequency, share=0.6, least=2) == {"mit", "license"}
 
 
 def test_near_duplicates_group_copies_and_edits(odd_docs):
