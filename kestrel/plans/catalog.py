@@ -3,7 +3,8 @@ pick a job by name."""
 
 from __future__ import annotations
 
-from kestrel.plans import custom, datamart, feed, formats, layouts, markets, products, retail, streams
+from kestrel.plans import (custom, customers, datamart, documents, feed, formats, layouts, markets, products, retail,
+                           stores, streams, weblog)
 
 JOBS = {
     # shop orders and items
@@ -28,6 +29,8 @@ JOBS = {
     "orders_of_customer": retail.orders_of_customer,
     "category_revenue": retail.category_revenue,
     "customer_revenue": retail.customer_revenue,
+    "products_bought_together": customers.products_bought_together,
+    "customer_retention": customers.customer_retention,
     # product catalogue
     "rank_products_in_category": products.rank_products_in_category,
     "category_price_lists": products.category_price_lists,
@@ -50,6 +53,9 @@ JOBS = {
     "datamart_projection": datamart.datamart_projection,
     "pos_lines_by_store_hash": datamart.pos_lines_by_store_hash,
     "store_sales_ranking": datamart.store_sales_ranking,
+    "store_day_service_extract": stores.store_day_service_extract,
+    "offer_order_value_lift": stores.offer_order_value_lift,
+    "order_channel_mix": stores.order_channel_mix,
     # auctions and stock quotes
     "auction_bid_stats": markets.auction_bid_stats,
     "auction_max_bid": markets.auction_max_bid,
@@ -61,6 +67,7 @@ JOBS = {
     "per_partition_writer": markets.per_partition_writer,
     "bidder_activity": markets.bidder_activity,
     "stock_trading_range": markets.stock_trading_range,
+    "industry_monthly_returns": markets.industry_monthly_returns,
     # message feed
     "word_count": feed.word_count,
     "word_count_without_stopwords": feed.word_count_without_stopwords,
@@ -78,6 +85,12 @@ JOBS = {
     "period_labels": feed.period_labels,
     "relative_periods": feed.relative_periods,
     "feed_json_round_trip": feed.feed_json_round_trip,
+    "staff_version_history": feed.staff_version_history,
+    # person documents
+    "person_address_csv_export": documents.person_address_csv_export,
+    # web log
+    "site_visits": weblog.site_visits,
+    "stream_site_traffic": weblog.stream_site_traffic,
     # caller-supplied functions
     "custom_two_phase_mean": custom.custom_two_phase_mean,
     "custom_tokenizer": custom.custom_tokenizer,

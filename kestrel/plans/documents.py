@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import json_object_with_keys
+from kestrel.plans.common import read_table
 from kestrel.session import scratch_dir
+from kestrel.sinks.files import write_overwrite
 from kestrel.sources.files import read_whole_files
 
 PERSON_KEYS = ("first", "last", "address")
@@ -89,6 +91,39 @@ def persons_in_city(documents: DataFrame, city: str = "Riverton") -> DataFrame:
             .select("file_path", "first", "last", "city", "zip"))
 
 
+PERSON_COLUMNS = ["first", "last", *ADDRESS_KEYS]
+
+
+def write_address_list(people: DataFrame, path: str) -> None:
+    """Write people as one CSV file without a header, in place of what an earlier run left at ``path``.
+
+    Null is an empty field and an empty text is ``""``.  One file means one writing task;
+    it streams its rows, and what comes before it stays parallel behind the shuffle.
+    """
+    def field(name: str):
+        text = F.col(name)
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when((text == "") | text.rlike(r'[,"\r\n]'), quoted).otherwise(text), F.lit(""))
+
+    lines = people.select(F.concat_ws(",", *[field(c) for c in PERSON_COLUMNS]).alias("line"))
+    write_overwrite(lines.repartition(1), path, "text")
+
+
+def read_address_list(spark: SparkSession, path: str) -> DataFrame:
+    """The records of an address list as text columns, with nulls and empty texts kept apart."""
+    return spark.read.schema(", ".join(f"{c} STRING" for c in PERSON_COLUMNS)).options(
+        multiLine=True, lineSep="\n", escape='"', emptyValue="", nullValue="\u0000",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
+def person_address_csv_export(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """The people in the person documents as one CSV address list for other systems, read back."""
+    target = target or scratch_dir(spark, "address_list")
+    docs = read_table(spark, base_dir, "person_docs").withColumnRenamed("body", "content")
+    write_address_list(parse_person_contents(docs, scratch_dir(spark, "person_quarantine")).rows, target)
+    return read_address_list(spark, target)
+
+
 GOOD_DOCUMENTS_SQL = """
 SELECT file_path, body->>'$.first' AS first, body->>'$.last' AS last,
        body->>'$.address.line1' AS line1, body->>'$.address.line2' AS line2,
@@ -104,3 +139,5 @@ WHERE json_valid(body) AND json_type(body) = 'OBJECT'
 PERSONS_IN_CITY_SQL = f"""
 SELECT file_path, first, last, city, zip FROM ({GOOD_DOCUMENTS_SQL}) WHERE city = 'Riverton'
 """
+
+PERSON_ADDRESS_CSV_EXPORT_SQL = f"SELECT first, last, line1, line2, city, state, zip FROM ({GOOD_DOCUMENTS_SQL})"

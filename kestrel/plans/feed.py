@@ -11,6 +11,7 @@ from kestrel.functions import dates as D
 from kestrel.functions.parsing import split_fields, strip_one_trailing, whole_number
 from kestrel.functions.text import characters, char_length, words, word_total
 from kestrel.operators import relational as R
+from kestrel.operators.timelines import value_versions
 from kestrel.plans.common import read_table, scratch_dir, write_and_read_back
 from kestrel.session import ship_library
 from kestrel.sinks.files import tuple_lines, write_sequence_file
@@ -217,6 +218,22 @@ WHERE rn = 1
 """
 
 
+def staff_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each employee's name and salary with the time it was valid, stored as a table."""
+    versions = value_versions(staff_records(staff_rows(spark, base_dir)), "id", "arrival_ts", ["msg_offset"],
+                              ["name", "salary"])
+    return write_and_read_back(spark, versions, "staff_history")
+
+
+STAFF_VERSION_HISTORY_SQL = f"""
+SELECT id, row_number() OVER v AS version, name, salary, arrival_ts AS valid_from, lead(arrival_ts) OVER v AS valid_to
+FROM (SELECT *, lag({{'n': name, 's': salary}}) OVER (PARTITION BY id ORDER BY arrival_ts, msg_offset, name, salary) AS before
+      FROM ({STAFF_RECORDS_SQL}))
+WHERE before IS DISTINCT FROM {{'n': name, 's': salary}}
+WINDOW v AS (PARTITION BY id ORDER BY arrival_ts, msg_offset, name, salary)
+"""
+
+
 def staff_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per staff key, the time between first and last message as text."""
     staff = staff_rows(spark, base_dir).where(F.col("msg_key").isNotNull())

@@ -142,19 +142,23 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | No
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in values])
 
 
-def added_up(spark: SparkSession, path: str, keys: Sequence[str], count: str = "n") -> DataFrame:
+def added_up(spark: SparkSession, path: str, keys: Sequence[str], count: str | Sequence[str] = "n") -> DataFrame:
     """Totals of a changelog whose batches hold the counts of their own rows only.
 
+    ``count`` names the column, or the columns, that are added up.
+
     Such a stream needs neither state nor a watermark: rows count however late they
     arrive, and a replayed batch replaces nothing but itself.  The totals of the newest
     snapshot (see :func:`compact_counts`) stand for all batches that it covers.
     """
     log, snapshot, _ = _log_since_snapshot(spark, path, None)
     counts = _with_snapshot(spark, log.drop(BATCH) if log is not None else None, snapshot)
-    return counts.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
+    names = [count] if isinstance(count, str) else count
+    return counts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in names])
 
 
-def compact_counts(spark: SparkSession, path: str, keys: Sequence[str], count: str = "n", least_batches: int = 1) -> int:
+def compact_counts(spark: SparkSession, path: str, keys: Sequence[str], count: str | Sequence[str] = "n",
+                   least_batches: int = 1) -> int:
     """Write the totals so far as a snapshot if ``least_batches`` came since the last one.
 
     Later totals add up the snapshot and the batches after it, so a stream that runs for
@@ -178,6 +182,25 @@ def to_counts(stream: DataFrame, count: Callable[[DataFrame], DataFrame], path:
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def write_first_deliveries(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> DataFrame:
+    """Store the messages of a micro-batch that no earlier batch brought, and return them read back.
+
+    Messages with equal ``keys`` are copies, however far apart they arrive.  ``keys`` are never
+    null, and the last one grows with time, like an offset: of the earlier messages only the
+    keys within the batch's own range are read, so Parquet skips most of the history.
+    """
+    spark, folder = batch.sparkSession, os.path.join(path, f"{BATCH}={batch_id}")
+    if not _committed(spark, folder):
+        new = batch.dropDuplicates(list(keys))
+        earlier = [os.path.join(path, f"{BATCH}={i}") for i in _batches(spark, path, -1) if i < batch_id]
+        low, high = batch.agg(F.min(keys[-1]), F.max(keys[-1])).first() if earlier else (None, None)
+        if low is not None:
+            known = spark.read.schema(batch.schema).parquet(*earlier).where(F.col(keys[-1]).between(low, high))
+            new = new.join(known.select(*keys), list(keys), "left_anti")
+        write_batch(new.select(*batch.columns), folder)
+    return spark.read.schema(batch.schema).parquet(folder)
+
+
 def _last_covered(spark: SparkSession, path: str) -> int | None:
     upto = _newest_snapshot(spark, path)[1]
     return None if upto < 0 else upto
