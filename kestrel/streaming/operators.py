@@ -58,33 +58,40 @@ def stream_running_count(posts: DataFrame, col: str = "value") -> DataFrame:
     return running_counts(posts, col)
 
 
+#: Window starts are summed in blocks of so many window lengths.
+LENGTHS_PER_BLOCK = 8
+
+
 def combine_panes(pane_counts: DataFrame, length_s: int, slide_s: int) -> DataFrame:
     """Long sliding windows from per-slide counts.
 
     A count of the slide-sized pane starting at ``p`` belongs to every window
-    starting at ``p - length + slide, ..., p``.  Window starts are grouped in
-    blocks of ``length`` seconds; the windows starting in one block only see
-    panes of that block and the next, so each pane is sent to at most two
-    (word, block) groups, and all windows of a group are built and summed where
-    the group lands.  Only the panes cross the shuffle, not their
-    ``length / slide`` copies, and a hot word is spread over its time blocks.
+    starting at ``p - length + slide, ..., p``: it joins the running count of its
+    word at the first of these starts and leaves it after the last.  Between two
+    such changes all windows have the same count, so the work before the rows are
+    written out depends on the panes, not on their ``length / slide`` copies.
+    Window starts are summed in blocks, which spreads a hot word over many groups.
     """
     if length_s % slide_s:
         raise ValueError("the window length must be a multiple of the slide")
-    t = F.unix_seconds("window_start")
-    first_block = F.floor((t - (length_s - slide_s)) / length_s)
-    last_block = F.floor(t / length_s)
-    copies = pane_counts.select("word", "n", t.alias("t"),
-                                F.explode(F.sequence(first_block, last_block)).alias("block"))
-    lo = F.greatest(F.col("t") - (length_s - slide_s), F.col("block") * length_s)
-    hi = F.least(F.col("t"), (F.col("block") + 1) * length_s - slide_s)
-    starts = (copies.repartition("word", "block")
-              .select("word", "block", "n", F.explode(F.sequence(lo, hi, F.lit(slide_s).cast("bigint")))
-                      .alias("s")))
-    sums = starts.groupBy("word", "block", "s").agg(F.sum("n").alias("n"))
+    reach, block_s = length_s - slide_s, LENGTHS_PER_BLOCK * length_s
+    t, start = F.unix_seconds("window_start"), F.col("block") * block_s
+    copies = pane_counts.select("word", "n", t.alias("t"), F.explode(
+        F.sequence(F.floor((t - reach) / block_s), F.floor(t / block_s))).alias("block"))
+    joins = F.struct(F.greatest(F.col("t") - reach, start).alias("s"), F.col("n").alias("change"))
+    leaves = F.struct(F.least(F.col("t") + slide_s, start + block_s).alias("s"), (-F.col("n")).alias("change"))
+    # A fixed number of partitions: small as they are, each becomes very many rows.
+    parts = int(pane_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_start = Window.partitionBy("word", "block").orderBy("s")
+    counts = (copies.select("word", "block", F.inline(F.array(joins, leaves))).repartition(parts, "word", "block")
+              .select("word", "s", F.lead("s").over(by_start).alias("until"),
+                      F.sum("change").over(by_start.rowsBetween(Window.unboundedPreceding, 0)).alias("n"))
+              .where((F.col("n") > 0) & (F.col("until") > F.col("s"))))
+    starts = counts.select("word", "n", F.explode(
+        F.sequence("s", F.col("until") - slide_s, F.lit(slide_s).cast("bigint"))).alias("s"))
     ws = F.timestamp_seconds("s")
-    return sums.select(ws.alias("window_start"),
-                       (ws + F.make_interval(secs=F.lit(length_s))).alias("window_end"), "word", "n")
+    return starts.select(ws.alias("window_start"),
+                         F.timestamp_seconds(F.col("s") + length_s).alias("window_end"), "word", "n")
 
 
 def tag_counts(posts: DataFrame, ts: str, length: str, lateness: str | None = None,

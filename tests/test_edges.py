@@ -83,3 +83,19 @@ def test_long_windows_list_only_counted_words(spark):
     # windows of 10 s every 2 s holding 00:00 start at -8..0; those holding 00:04 at -4..4
     assert counts == [(-8, 2), (-6, 2), (-4, 3), (-2, 3), (0, 3), (2, 1), (4, 1)]
     assert all(r.n > 0 for r in out)
+
+
+def test_long_windows_do_not_sum_a_copy_of_each_pane_per_window(spark):
+    start = dt.datetime(2026, 3, 1)
+    counted = {(w, i): i % 3 + 1 for w in "ab" for i in [*range(0, 40), *range(90, 95), 700]}
+    panes = spark.createDataFrame([(start + dt.timedelta(seconds=2 * i), w, n) for (w, i), n in counted.items()],
+                                  "window_start TIMESTAMP, word STRING, n BIGINT")
+    out = S.combine_panes(panes, 20, 2)
+    expected = {}
+    for (w, i), n in counted.items():
+        for k in range(i - 9, i + 1):
+            expected[w, k] = expected.get((w, k), 0) + n
+    first = F.unix_seconds(F.lit("2026-03-01").cast("timestamp"))
+    rows = out.select("word", ((F.unix_seconds("window_start") - first) / 2).cast("int"), "n").collect()
+    assert len(rows) == len(expected) and {(r[0], r[1]): r[2] for r in rows} == expected
+    assert "Aggregate" not in out._jdf.queryExecution().executedPlan().toString()
