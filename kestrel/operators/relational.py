@@ -285,9 +285,20 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
+#: Rows that one task of :func:`distinct_rows` holds, and the number of partitions that Spark
+#: writes to without holding their rows in memory.
+DISTINCT_ROWS_PER_TASK, DIRECT_PARTITIONS = 50_000, 200
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows (nulls compare equal)."""
-    return (df.select(*columns) if columns else df).distinct()
+    """Distinct rows (nulls compare equal), for tables whose rows seldom repeat.
+
+    Such rows are not worth combining where they are read: a small compressed file can hold
+    gigabytes of them.  They are dealt out first, to more partitions the more rows there are.
+    """
+    rows = df.select(*columns) if columns else df
+    parts = min(DIRECT_PARTITIONS, rows.count() // DISTINCT_ROWS_PER_TASK + 1)
+    return rows.repartition(parts, *[F.col(f"`{c}`") for c in rows.columns]).distinct()
 
 
 def merge_flagged(records: DataFrame, is_delta: Column, key: str, order_by: Sequence[str] = ()) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.parsing import as_decimal, as_integer
 from kestrel.operators.broadcast import broadcast_if_small
 from kestrel.operators.layout import partition_by_hash
-from kestrel.operators.relational import rank_within
+from kestrel.operators.relational import distinct_rows, rank_within
 from kestrel.plans.common import read_table, write_and_read_back
 from kestrel.sources.files import read_csv, read_tsv_multi
 from kestrel.sources.tables import SCHEMAS
@@ -226,7 +226,7 @@ FROM pos_sales
 
 def pos_distinct_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Point-of-sale lines with exact repeats removed."""
-    return read_table(spark, base_dir, "pos_sales").distinct()
+    return distinct_rows(read_table(spark, base_dir, "pos_sales"))
 
 
 POS_DISTINCT_LINES_SQL = "SELECT DISTINCT * FROM pos_sales"
@@ -277,7 +277,7 @@ def store_sales_ranking(spark: SparkSession, base_dir: str, k: int | None = None
     """
     fact = read_table(spark, base_dir, "pos_sales")
     # Some lines are delivered twice; distinct comes after the filter, so only sales move.
-    lines = fact.where((F.col("event_type") == "TRX_Sale") & (as_integer("line_seq", "int") == 1)).distinct().select(
+    lines = distinct_rows(fact.where((F.col("event_type") == "TRX_Sale") & (as_integer("line_seq", "int") == 1))).select(
         "territory_code", as_integer("store_code").alias("store_no"), "order_key",
         F.coalesce(as_decimal("net_amount"), F.lit(0).cast("decimal(18,2)")).alias("net"))
     stores = (lines.where(F.col("store_no").isNotNull())

@@ -99,3 +99,11 @@ def test_long_windows_do_not_sum_a_copy_of_each_pane_per_window(spark):
     rows = out.select("word", ((F.unix_seconds("window_start") - first) / 2).cast("int"), "n").collect()
     assert len(rows) == len(expected) and {(r[0], r[1]): r[2] for r in rows} == expected
     assert "Aggregate" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distinct_rows_are_dealt_out_before_they_are_compared(spark):
+    rows = spark.createDataFrame([("a", None), ("a", None), ("a ", "b"), (None, None), (None, None)], "x STRING, y STRING")
+    out = R.distinct_rows(rows)
+    compared, dealt = out._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([("a", None), ("a ", "b"), (None, None)], key=str)
+    assert "Aggregate" in compared and "Aggregate" not in dealt
