@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 from collections.abc import Callable, Iterable
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import utc_datetime_text
+from kestrel.session import ship_library
+from kestrel.sources.files import encoded_name, open_location
 
 SNAPSHOT_STAMP = "%d-%m-%Y-%H-%M-%S"  # dd-MM-yyyy-HH-mm-ss
 
@@ -21,16 +25,33 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).text(path)
 
 
+#: Files that one task writes, and one folder holds.
+FILES_PER_FOLDER = 1000
+
+
 def write_named_files(df: DataFrame, root: str, path: str = "file_path", content: str = "content") -> None:
-    """Write each row's text to a file of its own, in a folder below ``root`` named for the row.
+    """Write each row's text to a file of its own below ``root``, named for the row.
 
-    The executors write through Spark's text sink, so ``root`` may lie on any file system
-    that Spark knows, and a retried task leaves no second copy.  The folder name is the
-    row's ``path``, encoded; ``read_named_files`` gives it back.  Every file ends with a line
-    break.  Paths must differ, and rows that share one are lines of one file.
+    Tasks write their files straight to numbered folders, so nothing is listed or moved for
+    each file afterwards, and a retried task replaces its own files.  ``root`` may be any
+    file system URI that Arrow can open.  The file name is the row's ``path``, encoded;
+    ``read_named_files`` gives it back.  Every file ends with a line break.  Paths must
+    differ, and rows that share one are lines of one file.
     """
-    df.select(F.col(content).alias("content"), F.col(path).alias("file_path")) \
-        .write.partitionBy("file_path").text(root)
+    named = df.select(F.col(path).cast("string").alias("file_path"), F.col(content).alias("content"))
+    folders = named.count() // FILES_PER_FOLDER + 1
+    ship_library(df.sparkSession)
+
+    def write(rows: Iterable) -> None:
+        filesystem, base = open_location(root)
+        folder = f"{base}/{TaskContext.get().partitionId():05d}"
+        filesystem.create_dir(folder, recursive=True)
+        for name, lines in itertools.groupby(rows, key=lambda r: r[0]):
+            with filesystem.open_output_stream(f"{folder}/{encoded_name(name)}") as out:
+                for line in lines:
+                    out.write(((line[1] or "") + "\n").encode("utf-8"))
+
+    write_partitions(named.repartition(folders, "file_path").sortWithinPartitions("file_path", "content"), write)
 
 
 def tuple_lines(df: DataFrame, columns: Iterable[str], name: str = "value") -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kestrel.functions.parsing import split_fields, strip_one_trailing
+from kestrel.session import ship_library
 
 CORRUPT = "_corrupt_record"
 
@@ -34,11 +39,46 @@ def read_whole_files(spark: SparkSession, path: str | Sequence[str],
                     F.col("value").alias("content")))
 
 
+def open_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    if uri.startswith("file:") or "://" not in uri:
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri)
+
+
+def encoded_name(path: str | None) -> str:
+    """A file name that tells ``path``; :func:`decoded_name` gives it back."""
+    return "none" if path is None else "=" + re.sub(r'[\x00-\x1f\x7f%/\\:*?"<>|{}\[\]^]', lambda m: f"%{ord(m[0]):02X}", path)
+
+
+def decoded_name(name: str) -> str | None:
+    return unquote(name[1:]) if name.startswith("=") else None
+
+
 def read_named_files(spark: SparkSession, root: str) -> DataFrame:
     """``(file_path, content)`` rows of files written by :func:`kestrel.sinks.files.write_named_files`,
-    each read whole, under the names that they were written with."""
-    return (spark.read.schema("content STRING, file_path STRING").text(root, wholetext=True)
-            .select("file_path", F.regexp_replace("content", r"\n\z", "").alias("content")))
+    each read whole, under the names that they were written with.
+
+    Only the folders are listed here; each task lists and reads the files of its own.
+    """
+    ship_library(spark)
+    filesystem, base = open_location(root)
+    folders = [(f.base_name,) for f in filesystem.get_file_info(fs.FileSelector(base)) if f.type == fs.FileType.Directory]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = open_location(root)
+        for folder in (x for batch in batches for x in batch.column(0).to_pylist()):
+            files = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+            for some in (files[i:i + 100] for i in range(0, len(files), 100)):
+                texts = []
+                for file in some:
+                    with filesystem.open_input_stream(file.path) as stream:
+                        texts.append(stream.read().decode("utf-8").removesuffix("\n"))
+                yield pa.RecordBatch.from_arrays([pa.array([decoded_name(f.base_name) for f in some], pa.string()),
+                                                  pa.array(texts, pa.string())], names=["file_path", "content"])
+
+    return (spark.createDataFrame(folders, "folder STRING").repartition(max(1, len(folders)))
+            .mapInArrow(read, "file_path STRING, content STRING"))
 
 
 def parse_delimited(lines: DataFrame, schema: StructType, sep: str = ",",

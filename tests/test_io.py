@@ -171,6 +171,13 @@ def test_files_named_for_their_rows(spark, tmp_path):
     assert sorted(map(tuple, S.read_named_files(spark, root).collect())) == sorted(rows)
 
 
+def test_many_named_files_share_few_folders(spark, tmp_path):
+    rows = spark.range(2500).select(F.concat(F.lit("in/"), "id").alias("file_path"), F.col("id").cast("string").alias("content"))
+    K.write_named_files(rows, f"file://{tmp_path}/named")
+    assert len(list((tmp_path / "named").iterdir())) <= 3
+    assert bag(S.read_named_files(spark, f"file://{tmp_path}/named")) == bag(rows)
+
+
 def test_csv_keeps_empty_texts_and_nulls_apart(spark, tmp_path):
     odd = spark.createDataFrame([(1, 2, "", None, None, 'say "x", y'), (2, None, None, "", 1.5, " ")],
                                 "product_id long, category_id int, name string, description string, price double, image string")
