@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import read_table, written
+from kestrel.llm.tables import KEY, read_table, written
 from kestrel.session import ship_library
 
 #: Vectors in one block of a leaf, and queries compared with it at once.
@@ -131,17 +131,22 @@ def nearest_neighbours(table: DataFrame, queries: Column, row_id: str = "vec_id"
     spark = table.sparkSession
     ship_library(spark)
     answer = "query_id long, rank int, vec_id long, score double"
-    rows = usable_vectors(table, row_id, vector).distinct()
-    smallest = Window.partitionBy("vector").orderBy("id")
-    distinct = written(rows.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= count + 1)
-                       .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "vectors")
+    rows = usable_vectors(table, row_id, vector).withColumns({k: F.xxhash64(F.lit(i), "vector") for i, k in enumerate(KEY)})
+    smallest = Window.partitionBy(*KEY).orderBy("id")
+    distinct = written(rows.withColumn("place", F.dense_rank().over(smallest)).where(F.col("place") <= count + 1)
+                       .groupBy(*KEY).agg(F.first("vector").alias("vector"), F.sort_array(F.collect_set("id")).alias("ids"))
+                       .select("vector", "ids"), "vectors")
     size = distinct.count()
     if not size:
         return spark.createDataFrame([], answer)
-    sampled = distinct.select("vector").sample(min(1.0, 1.2 * sample_rows / size), seed=7).limit(sample_rows).collect() \
-        or distinct.select("vector").limit(sample_rows).collect()
-    dimensions = len(sampled[0][0])
-    tree = fit_tree(_unit(np.array([r[0] for r in sampled])), min(max(64, leaf_rows * len(sampled) // size), leaf_rows))
+    # Packed, and in the order of the table, so that every run fits the same tree.
+    vectors = distinct.select("vector")
+    sampled = vectors.sample(min(1.0, 1.2 * sample_rows / size), seed=7).toArrow().slice(0, sample_rows)
+    if not sampled.num_rows:
+        sampled = vectors.limit(sample_rows).toArrow()
+    column = sampled.column("vector").combine_chunks()
+    dimensions = len(column[0])
+    tree = fit_tree(_unit(_matrix(column, dimensions)), min(max(64, leaf_rows * len(column) // size), leaf_rows))
     shared = spark.sparkContext.broadcast(tree)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +160,8 @@ def nearest_neighbours(table: DataFrame, queries: Column, row_id: str = "vec_id"
                      .groupBy("leaf", F.pmod(F.xxhash64("ids"), "blocks").alias("block"))
                      .agg(F.collect_list(F.struct("vector", "ids")).alias("members")), "blocks")
 
-    asked = written(rows.where(queries), "queries")
-    distinct_queries = written(asked.groupBy("vector").agg(F.min("id").alias("key")), "query-vectors")
+    asked = written(rows.where(queries).dropDuplicates(["id", *KEY]), "queries")
+    distinct_queries = written(asked.groupBy(*KEY).agg(F.first("vector").alias("vector"), F.min("id").alias("key")), "query-vectors")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,18 +170,23 @@ def nearest_neighbours(table: DataFrame, queries: Column, row_id: str = "vec_id"
                 ids = members.field("ids").to_pylist()
                 first = np.array([x[0] for x in ids])
                 scores = _unit(_matrix(asking.field("vector"), dimensions)) @ _unit(_matrix(members.field("vector"), dimensions)).T
-                found: list[tuple] = []
-                for key, line in zip(asking.field("key").to_pylist(), scores, strict=True):
-                    cut = np.partition(line, -min(len(line), count + 1))[-min(len(line), count + 1)]
-                    near = np.flatnonzero(line >= cut)
-                    near = near[np.lexsort((first[near], -line[near]))][:count + 1]
-                    found += [(key, i, float(line[n])) for n in near for i in ids[n]]
+                keep = min(scores.shape[1], count + 1)
+                cut = np.partition(scores, -keep, axis=1)[:, -keep]
+                line, near = np.nonzero(scores >= cut[:, None])
+                order = np.lexsort((first[near], -scores[line, near], line))
+                line, near = line[order], near[order]
+                best = np.arange(len(line)) - np.searchsorted(line, line) < keep
+                line, near = line[best], near[best]
+                keys = asking.field("key").to_numpy(zero_copy_only=False)[line]
+                held = [ids[n] for n in near]
+                sizes = [len(x) for x in held]
+                found = (np.repeat(keys, sizes), [i for x in held for i in x], np.repeat(scores[line, near], sizes))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64()), strict=True)],
+                    [pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
                     names=["key", "id", "score"])
 
     scored = "key long, id long, score double"
-    trial = distinct_queries.orderBy(F.xxhash64("key")).limit(calibration)
+    trial = distinct_queries.select("vector", "key").orderBy(F.xxhash64("key")).limit(calibration)
     everything = blocks.select("leaf", "members").join(F.broadcast(
         trial.agg(F.collect_list(F.struct("vector", "key")).alias("pack"))), how="cross").where(F.size("pack") > 0)
     truth = _best(everything.mapInArrow(compare, scored).where("id <> key"), "key", count)
@@ -207,14 +217,14 @@ def nearest_neighbours(table: DataFrame, queries: Column, row_id: str = "vec_id"
             leaves = [enough(shared.value.leaves(q)) for q in _unit(_matrix(b.column("vector"), dimensions))]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(leaves, pa.list_(pa.int64()))], names=[*b.schema.names, "leaves"])
 
-    visiting = written(distinct_queries.mapInArrow(visit, "vector array<double>, key long, leaves array<long>")
+    visiting = written(distinct_queries.select("vector", "key").mapInArrow(visit, "vector array<double>, key long, leaves array<long>")
                        .select("vector", "key", F.explode("leaves").alias("leaf")), "visits")
     packs = visiting.groupBy("leaf").agg(F.ceil(F.count("*") / PACK).alias("packs"))
     packed = visiting.join(F.broadcast(packs), "leaf").groupBy("leaf", F.pmod(F.xxhash64("key"), "packs").alias("nr")) \
         .agg(F.collect_list(F.struct("vector", "key")).alias("pack"))
     found = _best(blocks.join(packed, "leaf").select("members", "pack").mapInArrow(compare, scored), "key", 2 * count + 2)
     # Every id that asked with this vector leaves itself out.
-    each = asked.join(distinct_queries, "vector").select(F.col("id").alias("query_id"), "key")
+    each = asked.select("id", *KEY).join(distinct_queries.select("key", *KEY), [*KEY]).select(F.col("id").alias("query_id"), "key")
     answers = each.join(found.drop("rank"), "key").where("id <> query_id")
     return _best(answers, "query_id", count).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score")

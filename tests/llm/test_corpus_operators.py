@@ -283,3 +283,13 @@ def test_neighbours_reach_the_recall(spark):
         hits += len(set(best) & {r.vec_id for r in rows if r.query_id == q})
     assert hits >= 0.9 * 60 and len(rows) == 60
     assert neighbours.nearest_neighbours(table.limit(0), F.col("id") % 50 == 0).count() == 0
+
+
+def test_the_sample_of_vectors_reaches_the_driver_packed(spark, monkeypatch):
+    collected = []
+    collect = type(spark.range(1)).collect
+    monkeypatch.setattr(type(spark.range(1)), "collect", lambda df: [collected.append(df.columns), collect(df)][1])
+    rng = np.random.default_rng(3)
+    table = spark.createDataFrame([(i % 290, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 4)))], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("id") % 50 == 0)
+    assert ["vector"] not in collected and found.count() > 0
